@@ -105,25 +105,30 @@ def _cut_flags(nodes: DataFrame) -> DataFrame:
     ``a.tree_lo <= b.tree_pos <= a.tree_hi`` contains ``d`` and has
     ``b.prev_level >= a.prev_level``.  Because ``tree_pos = tree_lo``, the
     nodes that contain ``d`` and lie in ``a``'s subtree are exactly the nodes
-    containing ``d`` positioned at or after ``a``.  So one window per ``d``,
-    over ``d``'s containing nodes ordered by position, finds the highest
-    level below each ancestor: a partition holds one member's ancestors,
-    never a whole subtree.
+    containing ``d`` that start at or after ``a.tree_lo``.  So one window per
+    ``d``, over ``d``'s containing nodes ordered by ``tree_lo``, finds the
+    highest level below each ancestor: a partition holds one member's
+    ancestors, never a whole subtree.  Nodes sharing ``a``'s start are
+    handled by keeping the two highest levels of that start.  A node without
+    a position can be an ancestor but never a breakaway.
     """
     pairs = containment_pairs(nodes, include_self=True, anc_extra=["prev_level"])
-    by_d = Window.partitionBy("d_id")
-    later = by_d.orderBy("a_pos").rangeBetween(1, Window.unboundedFollowing)
-    same_pos = Window.partitionBy("d_id", "a_pos")
-    lvl = F.col("a_prev_level")
-    flagged = (pairs
-               .withColumn("_later_max", F.max(lvl).over(later))
-               .withColumn("_tie_max", F.max(lvl).over(same_pos))
-               .withColumn("_tie_max_n", F.sum((lvl == F.col("_tie_max")).cast("int")).over(same_pos))
-               .withColumn("_tie_next", F.max(F.when(lvl < F.col("_tie_max"), lvl)).over(same_pos)))
-    # Highest level among the other nodes at a's own position.
-    tie_other = (F.when((lvl == F.col("_tie_max")) & (F.col("_tie_max_n") == 1), F.col("_tie_next"))
+    later = Window.partitionBy("d_id").orderBy("a_lo").rangeBetween(1, Window.unboundedFollowing)
+    same_start = Window.partitionBy("d_id", "a_lo")
+    threshold = F.col("a_prev_level")
+    own = F.when(F.col("a_pos").isNotNull(), threshold)
+    flagged = (pairs.withColumn("_own", own)
+               .withColumn("_later_max", F.max("_own").over(later))
+               .withColumn("_tie_max", F.max("_own").over(same_start))
+               .withColumn("_tie_max_n", F.sum((F.col("_own") == F.col("_tie_max")).cast("int"))
+                           .over(same_start))
+               .withColumn("_tie_next", F.max(F.when(F.col("_own") < F.col("_tie_max"), F.col("_own")))
+                           .over(same_start)))
+    # Highest level among the other nodes starting where a starts.
+    tie_other = (F.when((F.col("_own") == F.col("_tie_max")) & (F.col("_tie_max_n") == 1),
+                        F.col("_tie_next"))
                  .otherwise(F.col("_tie_max")))
-    cut = lvl.isNotNull() & (F.greatest(F.col("_later_max"), tie_other) >= lvl)
+    cut = threshold.isNotNull() & (F.greatest(F.col("_later_max"), tie_other) >= threshold)
     return flagged.select("a_id", "d_id", F.coalesce(cut, F.lit(False)).alias("cut"))
 
 

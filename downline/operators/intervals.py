@@ -40,7 +40,8 @@ def levels_for(*frames_and_cols: tuple[DataFrame, list[str]]) -> int:
     """
     biggest = 0
     for df, cols in frames_and_cols:
-        row = df.agg(F.max(F.greatest(*[F.abs(F.col(c)) for c in cols])).alias("m")).first()
+        mags = [F.abs(F.col(c)) for c in cols]
+        row = df.agg(F.max(F.greatest(*mags) if len(mags) > 1 else mags[0]).alias("m")).first()
         if row is not None and row["m"] is not None:
             biggest = max(biggest, int(row["m"]))
     return max(biggest + 1, 1).bit_length() + 2
