@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from downline import schemas
 from downline.operators import calendar as cal
-from downline.operators import hierarchy, membership, metrics, snapshots
+from downline.operators import activity, hierarchy, membership, metrics, quality, sketches, snapshots
+from downline.operators import payouts as pay
 from downline.plans import jobs
-from downline.sources import read_table, storage_root, table_path
+from downline.sources import new_version_path, read_table, require_unique_key, storage_root, table_path, write_table
 
 # Business date the named queries run as of, unless a caller passes another.
 DEFAULT_RUN_DATE = "2023-12-20"
@@ -289,5 +290,145 @@ def nightly_rebuild(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_
 
 
 def jobs_run_dir(spark: SparkSession) -> str:
-    from downline.sources import new_version_path
     return new_version_path(storage_root(spark), "nightly")
+
+
+# --- sales activity ------------------------------------------------------------------
+
+
+
+def member_activity_span(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.member_activity_span(table(spark, base_dir, "sales_history"))
+
+
+def longest_active_streak(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.longest_active_streak(table(spark, base_dir, "sales_history"),
+                                          table(spark, base_dir, "calendar"))
+
+
+def group_switches(spark: SparkSession, base_dir: str) -> DataFrame:
+    sales = table(spark, base_dir, "sales_history")
+    latest = sales.agg(F.max("period")).first()[0]
+    previous = activity.previous_calendar_period(table(spark, base_dir, "calendar"), latest)
+    return activity.group_switches(sales, latest, previous)
+
+
+def late_sales_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.late_sales_rows(table(spark, base_dir, "sales_history"), table(spark, base_dir, "calendar"))
+
+
+def period_signup_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.period_signup_report(table(spark, base_dir, "members"), table(spark, base_dir, "calendar"))
+
+
+# --- payouts ---------------------------------------------------------------------------
+
+def payouts_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pay.payouts_dedup(table(spark, base_dir, "payouts"))
+
+
+def payout_code_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pay.payout_code_normalize(table(spark, base_dir, "payouts"))
+
+
+def payouts_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Label every line; write 'ok' lines to a clean table and the rest to a quarantine table."""
+    labelled = pay.quarantine_reasons(table(spark, base_dir, "payouts"), table(spark, base_dir, "members"),
+                                      table(spark, base_dir, "calendar")).persist()
+    try:
+        root = storage_root(spark)
+        quarantined = write_table(labelled.where(F.col("reason") != "ok"),
+                                  new_version_path(root, "payouts_quarantine"))
+        clean = write_table(labelled.where(F.col("reason") == "ok").drop("reason"),
+                            new_version_path(root, "payouts_clean"), partition_by=["period"])
+        return clean.select("line_id", F.lit("ok").alias("reason")).unionByName(
+            quarantined.select("line_id", "reason"))
+    finally:
+        labelled.unpersist()
+
+
+def generation_payout_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pay.generation_payout_totals(table(spark, base_dir, "payouts"))
+
+
+def payout_generation_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pay.payout_generation_reconcile(table(spark, base_dir, "payouts"), table(spark, base_dir, "members"))
+
+
+def payouts_without_pair(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    _, last = periods(spark, base_dir, run_date)
+    return pay.payouts_without_pair(table(spark, base_dir, "payouts"), table(spark, base_dir, "descendants"), last)
+
+
+def top_payees(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pay.top_payees(table(spark, base_dir, "payouts"))
+
+
+def payout_code_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pay.payout_code_audit(table(spark, base_dir, "payouts"))
+
+
+def approx_distinct_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_distinct_sources(table(spark, base_dir, "payouts"))
+
+
+def payout_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.payout_amount_quantiles(table(spark, base_dir, "payouts"))
+
+
+def heavy_payees(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.heavy_payees(table(spark, base_dir, "payouts"))
+
+
+def approx_period_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_period_activity(table(spark, base_dir, "sales_history"))
+
+
+# --- member master quality --------------------------------------------------------------
+
+def tree_integrity_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Broken nested-set rules per member; the members' rows go to a quarantine side table."""
+    members = table(spark, base_dir, "members")
+    broken = quality.tree_integrity_check(members)
+    write_table(members.join(broken.select("member_id").distinct(), "member_id", "left_semi"),
+                new_version_path(storage_root(spark), "members_tree_quarantine"))
+    return broken
+
+
+def dangling_references(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.dangling_references(table(spark, base_dir, "members"))
+
+
+def sponsor_outside_subtree(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.sponsor_outside_subtree(table(spark, base_dir, "members"))
+
+
+# --- typed loads and snapshot writes ------------------------------------------------------
+
+def members_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed member table; stops before writing if ``member_id`` is NULL or repeated."""
+    members = table(spark, base_dir, "members")
+    require_unique_key(members, "member_id", "members")
+    return write_table(members, new_version_path(storage_root(spark), "members"))
+
+
+def payouts_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed payout lines partitioned by period; stops if ``line_id`` is NULL or repeated."""
+    lines = table(spark, base_dir, "payouts")
+    require_unique_key(lines, "line_id", "payouts")
+    return write_table(lines, new_version_path(storage_root(spark), "payouts"), partition_by=["period"])
+
+
+def sales_history_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct sales rows of calendar periods, by period; other rows go to a quarantine table."""
+    sales = table(spark, base_dir, "sales_history").distinct()
+    known = cal.small_side(table(spark, base_dir, "calendar").select("period"))
+    root = storage_root(spark)
+    write_table(sales.join(known, "period", "left_anti"), new_version_path(root, "sales_history_quarantine"))
+    return write_table(sales.join(known, "period", "left_semi"), new_version_path(root, "sales_history"),
+                       partition_by=["period"])
+
+
+def snapshot_write(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The performance table written to a new location, partitioned by state, and read back."""
+    return jobs.publish(table(spark, base_dir, "performance"), storage_root(spark), "performance")
