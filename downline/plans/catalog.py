@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from downline import schemas
 from downline.operators import calendar as cal
 from downline.operators import activity, hierarchy, membership, metrics, quality, sketches, snapshots
+from downline.operators import links as chains
 from downline.operators import payouts as pay
 from downline.plans import jobs
 from downline.sources import new_version_path, read_table, require_unique_key, storage_root, table_path, write_table
@@ -432,3 +433,26 @@ def sales_history_load(spark: SparkSession, base_dir: str) -> DataFrame:
 def snapshot_write(spark: SparkSession, base_dir: str) -> DataFrame:
     """The performance table written to a new location, partitioned by state, and read back."""
     return jobs.publish(table(spark, base_dir, "performance"), storage_root(spark), "performance")
+
+
+
+# --- pointer chains -----------------------------------------------------------------------
+
+def upline_cycles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chains.upline_cycles(table(spark, base_dir, "members"))
+
+
+def placement_path(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chains.placement_path(table(spark, base_dir, "members"))
+
+
+def sponsor_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chains.sponsor_lineage(table(spark, base_dir, "members"))
+
+
+def sponsor_downline_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chains.sponsor_downline_totals(table(spark, base_dir, "members"))
+
+
+def nested_set_numbering(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chains.nested_set_numbering(table(spark, base_dir, "members"))
