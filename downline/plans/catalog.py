@@ -20,6 +20,7 @@ from downline.operators import activity, hierarchy, membership, metrics, quality
 from downline.operators import links as chains
 from downline.operators import payouts as pay
 from downline.plans import jobs
+from downline.streaming import jobs as streams
 from downline.sources import new_version_path, read_table, require_unique_key, storage_root, table_path, write_table
 
 # Business date the named queries run as of, unless a caller passes another.
@@ -456,3 +457,40 @@ def sponsor_downline_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def nested_set_numbering(spark: SparkSession, base_dir: str) -> DataFrame:
     return chains.nested_set_numbering(table(spark, base_dir, "members"))
+
+
+# --- streams ------------------------------------------------------------------------------
+
+def _stream_dir(spark: SparkSession, name: str, work_dir: str | None) -> str:
+    return work_dir or new_version_path(storage_root(spark), f"{name}_stream")
+
+
+def sales_history_stream_load(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    return streams.run_sales_history_load(spark, table_path(base_dir, "sales_history"),
+                                          _stream_dir(spark, "sales_history", work_dir))
+
+
+def latest_groups_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    return streams.run_latest_groups(spark, table_path(base_dir, "sales_history"),
+                                     _stream_dir(spark, "latest_groups", work_dir))
+
+
+def payout_period_totals_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    return streams.run_payout_period_totals(spark, table_path(base_dir, "payouts"),
+                                            table(spark, base_dir, "calendar"),
+                                            _stream_dir(spark, "payout_totals", work_dir))
+
+
+def signup_recruits_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    return streams.run_signup_recruits(spark, table_path(base_dir, "members"), table(spark, base_dir, "recruits"),
+                                       _stream_dir(spark, "signup_recruits", work_dir))
+
+
+def payout_repeat_flags_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    return streams.run_payout_repeat_flags(spark, table_path(base_dir, "payouts"),
+                                           _stream_dir(spark, "payout_repeats", work_dir))
+
+
+def active_members_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    return streams.run_active_members(spark, table_path(base_dir, "sales_history"),
+                                      _stream_dir(spark, "active_members", work_dir))
