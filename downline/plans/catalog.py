@@ -494,3 +494,8 @@ def payout_repeat_flags_stream(spark: SparkSession, base_dir: str, work_dir: str
 def active_members_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     return streams.run_active_members(spark, table_path(base_dir, "sales_history"),
                                       _stream_dir(spark, "active_members", work_dir))
+
+
+def termination_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    from downline.operators.risk import termination_risk as model
+    return model(table(spark, base_dir, "members"), table(spark, base_dir, "sales_history"))
