@@ -26,21 +26,23 @@ def select_state(table: DataFrame, state: int = 1) -> DataFrame:
     return table.where(F.col("state") == state)
 
 
-def current_nodes(performance: DataFrame, state: int = 1) -> DataFrame:
+# Columns tree operators read from a node, in the order that picks one row per member.
+NODE_COLUMNS = ["tree_pos", "tree_lo", "tree_hi", "tree_depth", "prev_level", "level", "personal_sales"]
+
+
+def current_nodes(performance: DataFrame, state: int = 1, columns: list[str] | None = None) -> DataFrame:
     """One node per ``member_id`` among the snapshot rows of ``state``.
 
     Should a member carry several rows, the one with the lowest placed
-    position wins (then the lowest value of each column in turn), so the
-    choice is deterministic.  Aggregated map-side, so repeats of one member
-    cost nothing extra.
+    position wins, then the lowest value of each further node column in
+    turn, so the choice is deterministic.  Only ``member_id`` and the node
+    columns (plus ``columns``) are carried through the shuffle, and rows
+    are reduced map-side, so repeats of one member cost nothing extra.
     """
     rows = select_state(performance, state)
-    cols = [c for c in rows.columns if c != "member_id"]
-    order = F.struct(F.col("tree_pos").isNull().alias("_unplaced"),
-                     *[F.col(c) for c in _COORDS + ["tree_depth", "prev_level", "level"]],
-                     *[F.col(c) for c in cols if c not in _COORDS + ["tree_depth", "prev_level", "level"]])
-    picked = rows.groupBy("member_id").agg(
-        F.min_by(F.struct(*[F.col(c) for c in cols]), order).alias("_row"))
+    cols = NODE_COLUMNS + [c for c in (columns or []) if c not in NODE_COLUMNS + ["member_id"]]
+    order = F.struct(F.col("tree_pos").isNull().alias("_unplaced"), *[F.col(c) for c in cols])
+    picked = rows.groupBy("member_id").agg(F.min_by(F.struct(*[F.col(c) for c in cols]), order).alias("_row"))
     return picked.select("member_id", *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
