@@ -84,3 +84,20 @@ def validated_calendar(calendar: DataFrame) -> DataFrame:
         raise CalendarError(f"calendar is not contiguous: {bad}")
     return with_previous_period(calendar).withColumn(
         "days", (F.datediff("end_date", "start_date") + 1).cast("int"))
+
+
+def risk_date_flags(calendar: DataFrame, run_date: str | dt.date, last_week_days: int = 7) -> DataFrame:
+    """Per business period, its risk window and whether ``run_date`` is a risk date.
+
+    The risk window runs from the first day of the period's last week to the
+    day its payouts are posted (``end_date + process_gap_days``): sales still
+    count for the closing period while the payout run is being prepared.
+    ``is_current`` marks the period holding ``run_date``.
+    """
+    day = F.to_date(F.lit(str(run_date)))
+    start = F.date_sub(F.col("end_date"), last_week_days - 1)
+    end = F.date_add(F.col("end_date"), F.col("process_gap_days"))
+    return calendar.select(
+        "period", start.alias("risk_start"), end.alias("risk_end"),
+        ((F.col("start_date") <= day) & (day <= F.col("end_date"))).alias("is_current"),
+        ((start <= day) & (day <= end)).alias("risk_date"))

@@ -499,3 +499,7 @@ def active_members_stream(spark: SparkSession, base_dir: str, work_dir: str | No
 def termination_risk(spark: SparkSession, base_dir: str) -> DataFrame:
     from downline.operators.risk import termination_risk as model
     return model(table(spark, base_dir, "members"), table(spark, base_dir, "sales_history"))
+
+
+def risk_date_flag(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    return cal.risk_date_flags(table(spark, base_dir, "calendar"), run_date)
