@@ -46,8 +46,14 @@ def current_nodes(performance: DataFrame, state: int = 1, columns: list[str] | N
     return picked.select("member_id", *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-def _tree_levels(nodes: DataFrame) -> int:
-    return levels_for((nodes, _COORDS))
+def tree_levels(rows: DataFrame) -> int:
+    """Block levels for the coordinates in ``rows``: one scan and a global maximum.
+
+    Pass the raw snapshot rows rather than :func:`current_nodes`, so the
+    bound costs a column scan and no shuffle.
+    """
+    return levels_for((rows, _COORDS))
+
 
 
 def _ancestors(nodes: DataFrame, extra: list[str] = ()) -> DataFrame:
@@ -70,16 +76,16 @@ def containment_pairs(nodes: DataFrame, *, include_self: bool = False,
     ``anc_extra`` and ``d_<col>`` for ``desc_extra``.  ``ancestors`` restricts
     the ancestor side (it must have the node columns).
     """
-    levels = levels or _tree_levels(nodes)
+    levels = levels or tree_levels(nodes)
     anc = _ancestors(ancestors if ancestors is not None else nodes, list(anc_extra))
     pairs = range_join(anc, _descendants(nodes, list(desc_extra)),
                        lo="a_lo", hi="a_hi", pos="d_pos", levels=levels)
     return pairs if include_self else pairs.where(F.col("a_id") != F.col("d_id"))
 
 
-def subtree_pairs(nodes: DataFrame) -> DataFrame:
+def subtree_pairs(nodes: DataFrame, levels: int | None = None) -> DataFrame:
     """All ancestor/descendant pairs ``(member_id, child_id)``, a member never paired with itself."""
-    return containment_pairs(nodes).select(F.col("a_id").alias("member_id"),
+    return containment_pairs(nodes, levels=levels).select(F.col("a_id").alias("member_id"),
                                            F.col("d_id").alias("child_id"))
 
 
@@ -95,12 +101,12 @@ def depth_bounded_pairs(nodes: DataFrame, max_depth: int = 3) -> DataFrame:
     desc = nodes.select(F.col("member_id").alias("d_id"), F.col("tree_pos").alias("d_pos"),
                         F.col("tree_depth").alias("d_depth"))
     pairs = range_join(anc, desc, lo="a_lo1", hi="a_hi", pos="d_pos",
-                       levels=_tree_levels(nodes), band=("a_depth", "d_depth", 0, max_depth))
+                       levels=tree_levels(nodes), band=("a_depth", "d_depth", 0, max_depth))
     return pairs.select(F.col("a_id").alias("member_id"), F.col("d_id").alias("child_id"),
                         (F.col("d_depth") - F.col("a_depth")).cast("int").alias("depth_gap"))
 
 
-def _cut_flags(nodes: DataFrame) -> DataFrame:
+def _cut_flags(nodes: DataFrame, levels: int | None = None) -> DataFrame:
     """Containment pairs (self pairs included) flagged ``cut`` by the family rule.
 
     ``d`` is cut from ``a``'s family when some node ``b <> a`` with
@@ -114,7 +120,7 @@ def _cut_flags(nodes: DataFrame) -> DataFrame:
     handled by keeping the two highest levels of that start.  A node without
     a position can be an ancestor but never a breakaway.
     """
-    pairs = containment_pairs(nodes, include_self=True, anc_extra=["prev_level"])
+    pairs = containment_pairs(nodes, include_self=True, anc_extra=["prev_level"], levels=levels)
     later = Window.partitionBy("d_id").orderBy("a_lo").rangeBetween(1, Window.unboundedFollowing)
     same_start = Window.partitionBy("d_id", "a_lo")
     threshold = F.col("a_prev_level")
@@ -134,26 +140,26 @@ def _cut_flags(nodes: DataFrame) -> DataFrame:
     return flagged.select("a_id", "d_id", F.coalesce(cut, F.lit(False)).alias("cut"))
 
 
-def family_pairs(nodes: DataFrame) -> DataFrame:
+def family_pairs(nodes: DataFrame, levels: int | None = None) -> DataFrame:
     """Each member's family: its subtree, cut below every breakaway (see :func:`breakaway_roots`).
 
     The threshold is the ancestor's ``prev_level``, so a member cut from its
     parent's family may stay in its grandparent's; a NULL level never cuts.
     """
-    flags = _cut_flags(nodes)
+    flags = _cut_flags(nodes, levels)
     return flags.where(~F.col("cut") & (F.col("a_id") != F.col("d_id"))).select(
         F.col("a_id").alias("member_id"), F.col("d_id").alias("child_id"))
 
 
-def breakaway_members(nodes: DataFrame) -> DataFrame:
+def breakaway_members(nodes: DataFrame, levels: int | None = None) -> DataFrame:
     """Everyone cut from each member's family: its breakaways and their whole subtrees."""
-    return _cut_flags(nodes).where("cut").select(F.col("a_id").alias("member_id"),
+    return _cut_flags(nodes, levels).where("cut").select(F.col("a_id").alias("member_id"),
                                                  F.col("d_id").alias("child_id"))
 
 
-def breakaway_roots(nodes: DataFrame) -> DataFrame:
+def breakaway_roots(nodes: DataFrame, levels: int | None = None) -> DataFrame:
     """For each member ``a``, the nodes ``b <> a`` in its subtree with ``b.prev_level >= a.prev_level``."""
-    pairs = containment_pairs(nodes, anc_extra=["prev_level"], desc_extra=["prev_level"])
+    pairs = containment_pairs(nodes, anc_extra=["prev_level"], desc_extra=["prev_level"], levels=levels)
     return pairs.where(F.col("d_prev_level") >= F.col("a_prev_level")).select(
         F.col("a_id").alias("member_id"), F.col("d_id").alias("child_id"))
 
@@ -165,10 +171,10 @@ def eligible_ancestors(performance: DataFrame, min_level: int = 2) -> DataFrame:
     return current.join(qualified, "member_id", "left_semi")
 
 
-def descendant_pairs(nodes: DataFrame, eligible: DataFrame) -> DataFrame:
+def descendant_pairs(nodes: DataFrame, eligible: DataFrame, levels: int | None = None) -> DataFrame:
     """Full subtree of every eligible node, ``generation`` 0."""
     leaders = nodes.join(eligible.select("member_id"), "member_id", "left_semi")
-    pairs = containment_pairs(nodes, ancestors=leaders, levels=_tree_levels(nodes))
+    pairs = containment_pairs(nodes, ancestors=leaders, levels=levels)
     return pairs.select(F.col("a_id").alias("member_id"), F.col("d_id").alias("child_id"),
                         F.lit(0).alias("generation"))
 
@@ -195,11 +201,12 @@ def label_generations(pairs: DataFrame, payouts: DataFrame, period: int,
     return labelled.withColumn("generation", new.cast("int")).drop("_paid").select(*pairs.columns)
 
 
-def generation_by_depth(nodes: DataFrame, eligible: DataFrame, max_generation: int = 3) -> DataFrame:
+def generation_by_depth(nodes: DataFrame, eligible: DataFrame, max_generation: int = 3,
+                        levels: int | None = None) -> DataFrame:
     """Descendant pairs labelled by the placement levels between them, capped at ``max_generation``."""
     leaders = nodes.join(eligible.select("member_id"), "member_id", "left_semi")
     pairs = containment_pairs(nodes, ancestors=leaders, anc_extra=["tree_depth"],
-                              desc_extra=["tree_depth"], levels=_tree_levels(nodes))
+                              desc_extra=["tree_depth"], levels=levels)
     gap = (F.col("d_tree_depth") - F.col("a_tree_depth")).cast("int")
     return pairs.select(F.col("a_id").alias("member_id"), F.col("d_id").alias("child_id"),
                         gap.alias("gap"),
@@ -211,7 +218,7 @@ def _money(c) -> F.Column:
     return F.coalesce(c, F.lit(0)).cast(schemas.MEMBER_FIELDS[10][1])
 
 
-def subtree_sizes(nodes: DataFrame) -> DataFrame:
+def subtree_sizes(nodes: DataFrame, levels: int | None = None) -> DataFrame:
     """Per placed node, how many other placed nodes lie below it and their total personal sales.
 
     A range aggregate: no ancestor/descendant pair is materialised.
@@ -219,7 +226,7 @@ def subtree_sizes(nodes: DataFrame) -> DataFrame:
     placed = nodes.where(F.col("tree_hi") > 0)
     sums = range_sums(placed, placed, key="member_id", lo="tree_lo", hi="tree_hi", pos="tree_pos",
                       values={"_n": F.lit(1), "_s": F.coalesce(F.col("personal_sales"), F.lit(0))},
-                      levels=_tree_levels(placed))
+                      levels=levels or tree_levels(placed))
     self_in = F.col("tree_pos").between(F.col("tree_lo"), F.col("tree_hi"))
     return (placed.select("member_id", "tree_lo", "tree_hi", "tree_pos", "personal_sales")
             .join(sums, "member_id", "left")
@@ -236,7 +243,7 @@ def downline_sales_rollup(members: DataFrame) -> DataFrame:
     live = members.where((F.col("terminated") == 0) & (F.col("tree_hi") > 0))
     sums = range_sums(live, live, key="member_id", lo="tree_lo", hi="tree_hi", pos="tree_pos",
                       values={"_s": F.coalesce(F.col("personal_sales"), F.lit(0))},
-                      levels=_tree_levels(live))
+                      levels=tree_levels(live))
     self_in = F.col("tree_pos").between(F.col("tree_lo"), F.col("tree_hi"))
     computed = _money(F.coalesce(F.col("_s"), F.lit(0))
                       - F.when(self_in, F.coalesce(F.col("personal_sales"), F.lit(0))).otherwise(0))
@@ -245,9 +252,9 @@ def downline_sales_rollup(members: DataFrame) -> DataFrame:
     return out.withColumn("differs", F.coalesce(F.col("stored") != F.col("computed"), F.lit(True)))
 
 
-def family_sales(nodes: DataFrame) -> DataFrame:
+def family_sales(nodes: DataFrame, levels: int | None = None) -> DataFrame:
     """Per member with a family: its size and the members' total personal sales."""
-    fam = family_pairs(nodes)
+    fam = family_pairs(nodes, levels)
     sales = nodes.select(F.col("member_id").alias("child_id"), "personal_sales")
     return (fam.join(sales, "child_id", "left").groupBy("member_id")
             .agg(F.count("*").alias("family_size"),

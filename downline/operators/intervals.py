@@ -47,34 +47,27 @@ def levels_for(*frames_and_cols: tuple[DataFrame, list[str]]) -> int:
     return max(biggest + 1, 1).bit_length() + 2
 
 
-def cover_blocks(lo: Column, hi: Column, levels: int) -> Column:
-    """Array of ``struct(lvl, blk)``: the canonical dyadic cover of ``[lo, hi]``.
-
-    At level ``k`` the interval still to cover is ``[ceil(lo / 2^k), floor((hi + 1) / 2^k))``;
-    its odd left end and odd right end are emitted as blocks.
-    """
-    def per_level(k):
-        left = -_shr(-lo, k)
-        right = _shr(hi + 1, k)
-        left_odd = left.bitwiseAND(F.lit(1)) == 1
-        right_odd = right.bitwiseAND(F.lit(1)) == 1
-        first = F.when(left_odd & (left < right),
-                       F.struct(k.alias("lvl"), left.alias("blk")))
-        second = F.when(right_odd & (left + left.bitwiseAND(F.lit(1)) < right),
-                        F.struct(k.alias("lvl"), (right - 1).alias("blk")))
-        return F.array(first, second)
-
-    per = F.transform(F.sequence(F.lit(0), F.lit(levels - 1)), per_level)
-    return F.filter(F.flatten(per), lambda b: b.isNotNull())
-
-
 def _ancestor_blocks(anc: DataFrame, lo: Column, hi: Column, levels: int, salts: int,
                      band: tuple[Column, int, int] | None) -> DataFrame:
+    """Rows ``(anc..., _lvl, _blk)``: the canonical dyadic cover of each ``[lo, hi]``.
+
+    At level ``k`` the part still to cover is ``[ceil(lo / 2^k), floor((hi + 1) / 2^k))``;
+    its odd left end and odd right end are cover blocks.  Levels past the
+    point where nothing is left are dropped before the blocks are formed.
+    """
+    k = F.col(_K)
+    left, right = F.col("_left"), F.col("_right")
+    odd = lambda c: c.bitwiseAND(F.lit(1)) == 1
     blocks = (anc.where(lo.isNotNull() & hi.isNotNull() & (lo <= hi))
-              .withColumn("_cover", F.explode(cover_blocks(lo, hi, levels)))
-              .withColumn(_K, F.col("_cover.lvl"))
-              .withColumn(_B, F.col("_cover.blk"))
-              .drop("_cover"))
+              .withColumn(_K, F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))
+              .withColumn("_left", -_shr(-lo, k))
+              .withColumn("_right", _shr(hi + 1, k))
+              .where(left < right)
+              .withColumn(_B, F.explode(F.array(
+                  F.when(odd(left), left),
+                  F.when(odd(right) & (left + left.bitwiseAND(F.lit(1)) < right), right - 1))))
+              .where(F.col(_B).isNotNull())
+              .drop("_left", "_right"))
     if salts > 1:
         blocks = blocks.withColumn(
             _SALT, F.explode(F.when(F.col(_B) == 0, F.sequence(F.lit(0), F.lit(salts - 1)))

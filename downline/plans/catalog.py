@@ -44,6 +44,10 @@ def _nodes(spark, base_dir):
     return hierarchy.current_nodes(table(spark, base_dir, "performance"))
 
 
+def _levels(spark, base_dir):
+    return hierarchy.tree_levels(hierarchy.select_state(table(spark, base_dir, "performance"), 1))
+
+
 def _base(spark, base_dir):
     return metrics.member_base(table(spark, base_dir, "members"))
 
@@ -112,7 +116,7 @@ def upsert_current(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_R
 # --- tree closures and metrics -------------------------------------------------
 
 def subtree_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return hierarchy.subtree_pairs(_nodes(spark, base_dir))
+    return hierarchy.subtree_pairs(_nodes(spark, base_dir), levels=_levels(spark, base_dir))
 
 
 def depth_bounded_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -124,20 +128,21 @@ def eligible_ancestors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def breakaway_roots(spark: SparkSession, base_dir: str) -> DataFrame:
-    return hierarchy.breakaway_roots(_nodes(spark, base_dir))
+    return hierarchy.breakaway_roots(_nodes(spark, base_dir), levels=_levels(spark, base_dir))
 
 
 def breakaway_members(spark: SparkSession, base_dir: str) -> DataFrame:
-    return hierarchy.breakaway_members(_nodes(spark, base_dir))
+    return hierarchy.breakaway_members(_nodes(spark, base_dir), levels=_levels(spark, base_dir))
 
 
 def family_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return hierarchy.family_pairs(_nodes(spark, base_dir))
+    return hierarchy.family_pairs(_nodes(spark, base_dir), levels=_levels(spark, base_dir))
 
 
 def descendant_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     perf = table(spark, base_dir, "performance")
-    return hierarchy.descendant_pairs(hierarchy.current_nodes(perf), hierarchy.eligible_ancestors(perf))
+    return hierarchy.descendant_pairs(hierarchy.current_nodes(perf), hierarchy.eligible_ancestors(perf),
+                                      levels=_levels(spark, base_dir))
 
 
 def label_generations(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
@@ -148,7 +153,8 @@ def label_generations(spark: SparkSession, base_dir: str, run_date: str = DEFAUL
 
 def generation_by_depth(spark: SparkSession, base_dir: str) -> DataFrame:
     perf = table(spark, base_dir, "performance")
-    return hierarchy.generation_by_depth(hierarchy.current_nodes(perf), hierarchy.eligible_ancestors(perf))
+    return hierarchy.generation_by_depth(hierarchy.current_nodes(perf), hierarchy.eligible_ancestors(perf),
+                                         levels=_levels(spark, base_dir))
 
 
 def qualified_leader_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -170,7 +176,7 @@ def attach_recruit_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def subtree_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return hierarchy.subtree_sizes(_nodes(spark, base_dir))
+    return hierarchy.subtree_sizes(_nodes(spark, base_dir), levels=_levels(spark, base_dir))
 
 
 def downline_sales_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -178,7 +184,7 @@ def downline_sales_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def family_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    return hierarchy.family_sales(_nodes(spark, base_dir))
+    return hierarchy.family_sales(_nodes(spark, base_dir), levels=_levels(spark, base_dir))
 
 
 def region_leader_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ def next_performance(target: DataFrame, members: DataFrame, root_id: int = 1) ->
 
 def next_family(target: DataFrame, performance: DataFrame) -> DataFrame:
     """New family closure of the current performance snapshot, aged in."""
-    fresh = hierarchy.family_pairs(hierarchy.current_nodes(performance))
+    levels = hierarchy.tree_levels(hierarchy.select_state(performance, 1))
+    fresh = hierarchy.family_pairs(hierarchy.current_nodes(performance), levels)
     return snapshots.rebuild_pairs(target, fresh)
 
 
@@ -49,8 +50,9 @@ def next_descendants(target: DataFrame, performance: DataFrame, payouts: DataFra
     Labels are joined in before the single write; rows without a payout in
     ``last_period`` keep their generation.
     """
+    levels = hierarchy.tree_levels(hierarchy.select_state(performance, 1))
     fresh = hierarchy.descendant_pairs(hierarchy.current_nodes(performance),
-                                       hierarchy.eligible_ancestors(performance))
+                                       hierarchy.eligible_ancestors(performance), levels)
     aged = snapshots.rebuild_pairs(target, fresh)
     return hierarchy.label_generations(aged, payouts, last_period, only=F.col("state") == 1)
 
