@@ -64,9 +64,9 @@ def resolve_chains(links: DataFrame, with_path: bool = False) -> tuple[DataFrame
         done = step.where(F.col("_top").isNotNull()).select(
             "id", F.col("_top").alias("top"), F.col("_dist").alias("hops"),
             *([F.col("_path").alias("path")] if with_path else []))
-        active = _cut(step.where(F.col("_top").isNull()).select(
+        active = step.where(F.col("_top").isNull()).select(
             "id", F.col("_ptr").alias("ptr"), F.col("_dist").alias("dist"),
-            *([F.col("_path").alias("path")] if with_path else [])))
+            *([F.col("_path").alias("path")] if with_path else []))
         resolved = _cut(resolved.unionByName(done))
         left = active.count()
         if left == remaining:

@@ -61,12 +61,16 @@ def _read_parts(spark: SparkSession, work_dir: str, part: str, schema: T.StructT
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     if not path_exists(spark, path):
         return spark.createDataFrame([], full)
-    df = spark.read.schema(full).parquet(path)
+    df = spark.read.schema(full).parquet(path).select(*full.fieldNames())
     return df if before is None else df.where(F.col("batch_id") < before)
 
 
-def _write_part(df: DataFrame, work_dir: str, part: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(_batch_path(work_dir, part, batch_id))
+def _write_part(df: DataFrame, work_dir: str, part: str, batch_id: int,
+                partition_by: list[str] | None = None) -> None:
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(_batch_path(work_dir, part, batch_id))
 
 
 def run_sales_history_load(spark: SparkSession, source: str, work_dir: str,
@@ -86,7 +90,7 @@ def run_sales_history_load(spark: SparkSession, source: str, work_dir: str,
         keys = schema.fieldNames()
         fresh = rows.join(seen.select(*keys), null_safe_equal([rows[c] for c in keys],
                                                               [seen[c] for c in keys]), "left_anti")
-        _write_part(fresh, work_dir, "rows", batch_id)
+        _write_part(fresh, work_dir, "rows", batch_id, ["period"])
 
     _drain(stream_source(spark, source, schema, files_per_batch), work_dir, handle)
     return _read_parts(spark, work_dir, "rows", schema).drop("batch_id")
@@ -183,7 +187,7 @@ def run_payout_repeat_flags(spark: SparkSession, source: str, work_dir: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = batch.select(*_REPEAT_KEY, "line_id")
-        _write_part(lines, work_dir, "lines", batch_id)
+        _write_part(lines, work_dir, "lines", batch_id, ["period"])
         periods = [r[0] for r in lines.select("period").distinct().collect()]
         known = _read_parts(spark, work_dir, "lines", key_schema, batch_id + 1) \
             .where(F.col("period").isin(periods)).drop("batch_id")
