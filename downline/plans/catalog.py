@@ -303,8 +303,6 @@ def jobs_run_dir(spark: SparkSession) -> str:
 
 # --- sales activity ------------------------------------------------------------------
 
-
-
 def member_activity_span(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.member_activity_span(table(spark, base_dir, "sales_history"))
 

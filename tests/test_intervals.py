@@ -96,3 +96,18 @@ def test_range_sums_match_brute_force(spark):
         if hits:
             want[a] = (len(hits), sum(hits))
     assert got == want
+
+
+def test_shared_position_is_spread_over_salts(spark):
+    # A third of the members are unplaced: they all share position 0 and contain one another.
+    intervals = [(i, 0, 0) for i in range(300)] + [(1000 + i, i + 1, i + 50) for i in range(600)]
+    points = [(i, 0) for i in range(300)] + [(1000 + i, i + 1) for i in range(600)]
+    anc, desc = _frames(spark, intervals, points)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        pairs = range_join(anc, desc, lo="a_lo", hi="a_hi", pos="d_pos", levels=14, salts=16)
+        sizes = [r[1] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(sizes) == sum(_brute(intervals, points).values())
+    assert max(sizes) <= 0.4 * sum(sizes)

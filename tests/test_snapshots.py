@@ -54,3 +54,18 @@ def test_write_refuses_its_own_input_and_existing_tables(spark):
         write_table(back.withColumn("state", F.lit(2)), path)
     with pytest.raises(FileExistsError):
         write_table(df, path)
+
+
+def test_nightly_run_resumes_from_the_first_unwritten_table(spark, data_root):
+    from downline.plans import catalog
+    base = f"{data_root}/sf0.001"
+    tables = {n: catalog.table(spark, base, n) for n in
+              ["members", "sales_history", "payouts", "performance", "family", "group_members",
+               "recruits", "descendants"]}
+    run_dir = new_version_path(storage_root(spark), "nightly-test")
+    # A stopped run that only got as far as the performance table.
+    write_table(jobs.next_performance(tables["performance"], tables["members"]),
+                f"{run_dir}/performance", partition_by=["state"])
+    resumed = catalog.nightly_rebuild(spark, base, run_dir=run_dir)
+    fresh = catalog.nightly_rebuild(spark, base)
+    assert sorted(map(tuple, resumed.collect()), key=str) == sorted(map(tuple, fresh.collect()), key=str)
