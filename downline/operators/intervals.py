@@ -107,7 +107,9 @@ def range_join(anc: DataFrame, desc: DataFrame, *, lo: str, hi: str, pos: str, l
     a = _ancestor_blocks(anc, F.col(lo), F.col(hi), levels, salts, band_anc)
     d = _descendant_blocks(desc, F.col(pos), levels, salts, F.col(band[1]) if band else None)
     keys = [_K, _B] + ([_SALT] if salts > 1 else []) + ([_DEP] if band else [])
-    return a.join(d, keys, "inner").drop(*keys)
+    # Both sides are exploded, which Spark's size estimates do not account for, so neither is
+    # broadcast on an estimate: the pairs are found by a shuffle join on the block keys.
+    return a.join(d.hint("merge"), keys, "inner").drop(*keys)
 
 
 def range_sums(anc: DataFrame, desc: DataFrame, *, key: str, lo: str, hi: str, pos: str,
