@@ -259,3 +259,20 @@ def family_sales(nodes: DataFrame, levels: int | None = None) -> DataFrame:
     return (fam.join(sales, "child_id", "left").groupBy("member_id")
             .agg(F.count("*").alias("family_size"),
                  _money(F.sum("personal_sales")).alias("family_sales")))
+
+
+def generation_drift(nodes: DataFrame, eligible: DataFrame, payouts: DataFrame, period: int,
+                     levels: int | None = None) -> DataFrame:
+    """Descendant pairs whose paid generation in ``period`` differs from their placement gap.
+
+    ``generation`` comes from the payouts (0 when none), ``depth_generation``
+    from the levels between the pair (0 beyond three).  A pair paid as the
+    wrong generation, or paid although more than three levels apart, shows
+    up here, so the payout run can be audited against the tree.
+    """
+    by_depth = generation_by_depth(nodes, eligible, levels=levels)
+    paid = payout_labels(payouts, period)
+    return (by_depth.join(paid, ["member_id", "child_id"], "left")
+            .select("member_id", "child_id", F.coalesce(F.col("_paid"), F.lit(0)).alias("generation"),
+                    "depth_generation", "gap")
+            .where(F.col("generation") != F.col("depth_generation")))

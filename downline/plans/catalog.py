@@ -507,3 +507,10 @@ def termination_risk(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def risk_date_flag(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     return cal.risk_date_flags(table(spark, base_dir, "calendar"), run_date)
+
+
+def generation_drift(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    _, last = periods(spark, base_dir, run_date)
+    perf = table(spark, base_dir, "performance")
+    return hierarchy.generation_drift(hierarchy.current_nodes(perf), hierarchy.eligible_ancestors(perf),
+                                      table(spark, base_dir, "payouts"), last, levels=_levels(spark, base_dir))
