@@ -62,7 +62,9 @@ def group_switches(sales_history: DataFrame, latest: int, previous: int) -> Data
 def payout_cutoff(calendar: DataFrame, extra_days: int = 1) -> DataFrame:
     """``(period, cutoff)``: 00:00 UTC of ``end_date + process_gap_days + extra_days``."""
     day = F.date_add(F.col("end_date"), F.col("process_gap_days") + F.lit(extra_days))
-    return calendar.select("period", F.to_timestamp(day).alias("cutoff"))
+    midnight_utc = F.make_timestamp(F.year(day), F.month(day), F.dayofmonth(day),
+                                    F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    return calendar.select("period", midnight_utc.alias("cutoff"))
 
 
 def late_sales_rows(sales_history: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -233,7 +233,8 @@ def run_active_members(spark: SparkSession, source: str, work_dir: str, late_day
     loads = _read_parts(spark, work_dir, "loads", T.StructType(
         [T.StructField("period", int_), T.StructField("loaded_at", ts), T.StructField("n", long_)]))
     first = loads.groupBy("period").agg(F.min("loaded_at").alias("_first"))
-    late = F.col("loaded_at") > F.col("_first") + F.expr(f"INTERVAL {late_days} DAYS")
+    # Whole days of 24 hours, independent of the session time zone's daylight saving.
+    late = F.col("loaded_at") > F.col("_first") + F.make_dt_interval(hours=F.lit(24 * late_days))
     counts = loads.join(first, "period").groupBy("period").agg(
         F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(late, F.col("n"))), F.lit(0)).alias("late"))
     members = mem.select("period", "member_id").distinct().groupBy("period").agg(F.count("*").alias("members"))
