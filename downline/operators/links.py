@@ -127,18 +127,23 @@ def sponsor_lineage(members: DataFrame) -> DataFrame:
 def sponsor_downline_totals(members: DataFrame) -> DataFrame:
     """Per sponsor: members recruited directly or through its line, live ones, and direct ones.
 
-    Counted over members whose sponsor chain is free of cycles.  Each such
-    member adds one to every sponsor on its path, so the path lists are
-    exploded and counted with map-side partial aggregation.
+    Counted over members whose sponsor chain is free of cycles.  The sponsor
+    forest is walked as an Euler tour (:func:`subtree_tour`), so subtree
+    counts come out in ``O(members * log(members))`` work however deep the
+    lines run.
     """
     links = parent_links(members, "sponsor_id")
-    resolved, _ = resolve_chains(links, with_path=True)
-    live = members.select(F.col("member_id").alias("id"), (F.col("terminated") == 0).alias("_live"))
-    per = (resolved.join(live, "id", "left")
-           .select("id", "_live", F.posexplode("path").alias("_pos", "member_id")))
-    return per.groupBy("member_id").agg(
-        F.count("*").alias("total"), F.count(F.when(F.col("_live"), 1)).alias("live"),
-        F.count(F.when(F.col("_pos") == 0, 1)).alias("direct"))
+    resolved, _ = resolve_chains(links)
+    forest = links.join(resolved.select("id"), "id", "left_semi")
+    live = members.select(F.col("member_id").alias("id"),
+                          F.coalesce((F.col("terminated") == 0).cast("long"), F.lit(0)).alias("live"))
+    tour = subtree_tour(forest.join(live, "id", "left"), weights=["live"])
+    direct = forest.where(F.col("parent").isNotNull()).groupBy(F.col("parent").alias("id")).agg(
+        F.count("*").alias("direct"))
+    out = tour.join(live, "id").join(direct, "id", "left").select(
+        F.col("id").alias("member_id"), (F.col("size") - 1).alias("total"),
+        (F.col("sum_live") - F.col("live")).alias("live"), F.coalesce(F.col("direct"), F.lit(0)).alias("direct"))
+    return out.where(F.col("total") > 0)
 
 
 def exclusive_running_sum(df: DataFrame, group: str, order: str, value: str, out: str) -> DataFrame:
@@ -161,29 +166,100 @@ def exclusive_running_sum(df: DataFrame, group: str, order: str, value: str, out
             .withColumn(out, F.col("_local") + F.col("_carry")).drop("_part", "_local", "_carry"))
 
 
+# Stands for the virtual root that makes the roots of a forest siblings of each other.
+_FOREST = -(2 ** 63)
+
+
+def _next_sibling(nodes: DataFrame) -> DataFrame:
+    """``(id, parent, next_id)``: the next sibling by id, or NULL for the last child.
+
+    Siblings are range-partitioned on ``(parent, id)``; each partition finds
+    its own successors and the first sibling of the next partition is carried
+    over, so a parent with millions of children is never one window.
+    """
+    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = _cut(nodes.select("id", "parent").repartitionByRange(parts, "parent", "id")
+                  .withColumn("_part", F.spark_partition_id()))
+    local = ranged.withColumn("_next", F.lead("id").over(Window.partitionBy("_part", "parent").orderBy("id")))
+    firsts = ranged.groupBy("_part", "parent").agg(F.min("id").alias("_first"))
+    carry = firsts.withColumn("_carry", F.lead("_first").over(Window.partitionBy("parent").orderBy("_part")))
+    return (local.join(carry.select("_part", "parent", "_carry"), ["_part", "parent"])
+            .select("id", "parent", F.coalesce(F.col("_next"), F.col("_carry")).alias("next_id")))
+
+
+def subtree_tour(forest: DataFrame, weights: list[str] = ()) -> DataFrame:
+    """Pre-order position, subtree size, depth and subtree weight sums of every node of a forest.
+
+    ``forest`` has ``id``, ``parent`` (NULL for a root; no cycles) and the
+    ``weights`` columns.  Each node is entered and left once in an Euler tour
+    of the forest; the tour is a linked list whose suffix sums (list ranking
+    by pointer doubling, ``log2(2 * nodes)`` rounds of a join on unique keys)
+    give, per node, ``pre`` (1-based pre-order number), ``size``, ``depth``
+    and ``sum_<w>`` over its subtree.
+    """
+    nodes = forest.select("id", F.coalesce(F.col("parent"), F.lit(_FOREST)).alias("parent"),
+                          *[F.col(w).cast("long").alias(w) for w in weights])
+    sib = _next_sibling(nodes)
+    first_child = nodes.groupBy(F.col("parent").alias("id")).agg(F.min("id").alias("first_child"))
+    info = (nodes.join(sib.select("id", "next_id"), "id")
+            .unionByName(nodes.sparkSession.range(1).select(
+                F.lit(_FOREST).alias("id"), F.lit(None).cast("long").alias("parent"),
+                *[F.lit(0).cast("long").alias(w) for w in weights], F.lit(None).cast("long").alias("next_id")))
+            .join(first_child, "id", "left"))
+    real = (F.col("id") != _FOREST).cast("long")
+    down = info.select(
+        F.col("id").alias("node"), F.lit(False).alias("up"),
+        F.coalesce(F.col("first_child"), F.col("id")).alias("nxt_node"),
+        F.col("first_child").isNull().alias("nxt_up"),
+        real.alias("s_down"), F.lit(0).cast("long").alias("s_up"),
+        *[F.coalesce(F.col(w), F.lit(0)).alias(f"s_{w}") for w in weights])
+    up = info.select(
+        F.col("id").alias("node"), F.lit(True).alias("up"),
+        F.when(F.col("next_id").isNotNull(), F.col("next_id"))
+        .when(F.col("parent").isNotNull(), F.col("parent")).alias("nxt_node"),
+        F.col("next_id").isNull().alias("nxt_up"),
+        F.lit(0).cast("long").alias("s_down"), real.alias("s_up"),
+        *[F.lit(0).cast("long").alias(f"s_{w}") for w in weights])
+    sums = ["s_down", "s_up"] + [f"s_{w}" for w in weights]
+    state = _cut(down.unionByName(up))
+    done = state.where(F.col("nxt_node").isNull())
+    active = state.where(F.col("nxt_node").isNotNull())
+    # Every jump doubles, so ceil(log2(tour length)) rounds reach the end of the tour.
+    rounds = max(int(state.count()) - 1, 1).bit_length()
+    for _ in range(rounds):
+        target = state.select(F.col("node").alias("_n"), F.col("up").alias("_u"),
+                              F.col("nxt_node").alias("_nn"), F.col("nxt_up").alias("_nu"),
+                              *[F.col(c).alias(f"_{c}") for c in sums])
+        step = active.join(target, (active["nxt_node"] == target["_n"]) & (active["nxt_up"] == target["_u"]))
+        advanced = step.select("node", "up", F.col("_nn").alias("nxt_node"), F.col("_nu").alias("nxt_up"),
+                               *[(F.col(c) + F.col(f"_{c}")).alias(c) for c in sums])
+        state = _cut(done.unionByName(advanced))
+        done = state.where(F.col("nxt_node").isNull())
+        active = state.where(F.col("nxt_node").isNotNull())
+    total = state.where((F.col("node") == _FOREST) & ~F.col("up")).select("s_down").first()[0]
+    d = state.where(~F.col("up") & (F.col("node") != _FOREST)).select(
+        F.col("node").alias("id"), *[F.col(c).alias(f"d_{c}") for c in sums])
+    u = state.where(F.col("up") & (F.col("node") != _FOREST)).select(
+        F.col("node").alias("id"), *[F.col(c).alias(f"u_{c}") for c in sums])
+    return d.join(u, "id").select(
+        "id", (F.lit(total) - F.col("d_s_down") + 1).alias("pre"),
+        (F.col("d_s_down") - F.col("u_s_down")).alias("size"),
+        (F.col("d_s_up") - F.col("d_s_down")).cast("int").alias("depth"),
+        *[(F.col(f"d_s_{w}") - F.col(f"u_s_{w}")).alias(f"sum_{w}") for w in weights])
+
+
 def nested_set_numbering(members: DataFrame) -> DataFrame:
     """Dense pre-order nested-set coordinates recomputed from the placement parents alone.
 
-    Members on or above a cycle get no row.  Subtree sizes come from the
-    exploded ancestor paths; a member's ``tree_lo`` is the sum, over itself
-    and its ancestors, of one plus the sizes of the earlier siblings (roots
-    count as siblings of each other), with siblings ordered by member id.
+    Members on or above a cycle get no row.  The forest is numbered by an
+    Euler tour (:func:`subtree_tour`): ``O(members * log(members))`` work and
+    no materialised ancestor paths, however deep the chains.  Siblings, and
+    roots, are visited in member-id order.
     """
     links = parent_links(members, "upline_id")
-    resolved, _ = resolve_chains(links, with_path=True)
-    below = (resolved.select(F.explode("path").alias("id")).groupBy("id")
-             .agg(F.count("*").alias("_below")))
-    nodes = (resolved.join(links, "id").join(below, "id", "left")
-             .select("id", F.coalesce(F.col("parent"), F.lit(0)).alias("_group"), "path", "hops",
-                     (F.coalesce(F.col("_below"), F.lit(0)) + 1).alias("size")))
-    offsets = exclusive_running_sum(nodes, "_group", "id", "size", "_before")
-    offsets = _cut(offsets.withColumn("_off", F.col("_before") + 1))
-    per_ancestor = (offsets.select("id", F.explode("path").alias("_anc"))
-                    .join(offsets.select(F.col("id").alias("_anc"), F.col("_off").alias("_anc_off")), "_anc")
-                    .groupBy("id").agg(F.sum("_anc_off").alias("_sum_anc")))
-    out = offsets.join(per_ancestor, "id", "left").select(
-        F.col("id").alias("member_id"),
-        (F.col("_off") + F.coalesce(F.col("_sum_anc"), F.lit(0))).cast("long").alias("tree_lo"),
-        "size", F.col("hops").cast("int").alias("tree_depth"))
-    return out.select("member_id", "tree_lo", (F.col("tree_lo") + F.col("size") - 1).alias("tree_hi"),
-                      "tree_depth", F.col("size").cast("long").alias("size"))
+    resolved, _ = resolve_chains(links)
+    forest = links.join(resolved.select("id"), "id", "left_semi")
+    tour = subtree_tour(forest)
+    return tour.select(F.col("id").alias("member_id"), F.col("pre").cast("long").alias("tree_lo"),
+                       (F.col("pre") + F.col("size") - 1).cast("long").alias("tree_hi"),
+                       F.col("depth").alias("tree_depth"), F.col("size").cast("long").alias("size"))
