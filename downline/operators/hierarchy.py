@@ -121,7 +121,9 @@ def _cut_flags(nodes: DataFrame, levels: int | None = None) -> DataFrame:
     a position can be an ancestor but never a breakaway.
     """
     pairs = containment_pairs(nodes, include_self=True, anc_extra=["prev_level"], levels=levels)
-    later = Window.partitionBy("d_id").orderBy("a_lo").rangeBetween(1, Window.unboundedFollowing)
+    # Descending order with an "unbounded preceding" frame: Spark keeps a running maximum for
+    # it, where a frame ending at "unbounded following" would be recomputed for every row.
+    later = Window.partitionBy("d_id").orderBy(F.desc("a_lo")).rangeBetween(Window.unboundedPreceding, -1)
     same_start = Window.partitionBy("d_id", "a_lo")
     threshold = F.col("a_prev_level")
     own = F.when(F.col("a_pos").isNotNull(), threshold)
