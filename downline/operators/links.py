@@ -146,26 +146,6 @@ def sponsor_downline_totals(members: DataFrame) -> DataFrame:
     return out.where(F.col("total") > 0)
 
 
-def exclusive_running_sum(df: DataFrame, group: str, order: str, value: str, out: str) -> DataFrame:
-    """``df`` plus ``out`` = sum of ``value`` over earlier rows (by ``order``) of the same ``group``.
-
-    Rows are range-partitioned on ``(group, order)``; each range partition
-    sums its own slice of a group, and a group's earlier slices are carried
-    in from a table with one row per (partition, group).  No window ever
-    holds more than one range partition's rows, however large a group is.
-    """
-    parts = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ranged = _cut(df.repartitionByRange(int(parts), group, order)
-                  .withColumn("_part", F.spark_partition_id()))
-    slices = ranged.groupBy("_part", group).agg(F.sum(value).alias("_slice"))
-    carry = slices.withColumn("_carry", F.coalesce(F.sum("_slice").over(
-        Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    local = ranged.withColumn("_local", F.coalesce(F.sum(value).over(
-        Window.partitionBy("_part", group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (local.join(carry.select("_part", group, "_carry"), ["_part", group])
-            .withColumn(out, F.col("_local") + F.col("_carry")).drop("_part", "_local", "_carry"))
-
-
 # Stands for the virtual root that makes the roots of a forest siblings of each other.
 _FOREST = -(2 ** 63)
 

@@ -1,10 +1,7 @@
-"""Pointer-chain operators: cycles, renumbering and the range-partitioned running sum."""
+"""Pointer-chain operators: cycles, paths and renumbering."""
 
-import random
 
 import numpy as np
-from pyspark.sql import Window
-from pyspark.sql import functions as F
 
 from downline.operators import links
 from downline.plans import catalog
@@ -49,13 +46,3 @@ def test_nested_set_numbering_properties(spark, data_root):
     for k, i in enumerate(ids):
         assert containing[k] == len(paths[i])
         assert all(nums[a].tree_lo <= nums[i].tree_lo <= nums[a].tree_hi for a in paths[i])
-
-
-def test_exclusive_running_sum_with_a_hot_group(spark):
-    rng = random.Random(1)
-    rows = [(i, 0 if rng.random() < 0.6 else rng.randint(1, 5), rng.randint(1, 9)) for i in range(400)]
-    df = spark.createDataFrame(rows, "id long, g long, v long")
-    got = {r.id: r.before for r in links.exclusive_running_sum(df, "g", "id", "v", "before").collect()}
-    w = Window.partitionBy("g").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-    want = {r.id: r.before for r in df.withColumn("before", F.coalesce(F.sum("v").over(w), F.lit(0))).collect()}
-    assert got == want
