@@ -1,6 +1,5 @@
 """Pointer-chain operators: cycles, paths and renumbering."""
 
-
 import numpy as np
 
 from downline.operators import links
