@@ -3,7 +3,7 @@
 import pytest
 
 from downline.plans import catalog
-from downline.plans.compare import diff
+from tests.compare import diff
 from downline.plans.reference import reference_sql
 
 SQL = reference_sql()
