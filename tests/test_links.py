@@ -45,3 +45,38 @@ def test_nested_set_numbering_properties(spark, data_root):
     for k, i in enumerate(ids):
         assert containing[k] == len(paths[i])
         assert all(nums[a].tree_lo <= nums[i].tree_lo <= nums[a].tree_hi for a in paths[i])
+
+
+def _preorder(parents, weight):
+    children = {}
+    for m, p in sorted(parents.items()):
+        children.setdefault(p, []).append(m)
+    out, counter = {}, [0]
+
+    def visit(m, depth):
+        counter[0] += 1
+        pre, total = counter[0], weight[m]
+        for c in children.get(m, []):
+            total += visit(c, depth + 1)
+        out[m] = (pre, counter[0] - pre + 1, depth, total)
+        return total
+
+    for root in children.get(None, []):
+        visit(root, 0)
+    return out
+
+
+def test_subtree_tour_matches_a_recursive_walk(spark):
+    import random
+    rng = random.Random(4)
+    for n in [1, 7, 60]:
+        ids = rng.sample(range(1, 10 * n + 1), n)
+        parents = {}
+        for i, m in enumerate(ids):
+            parents[m] = None if i == 0 or rng.random() < 0.2 else ids[rng.randrange(i)]
+        weight = {m: rng.randint(0, 3) for m in ids}
+        forest = spark.createDataFrame([(m, parents[m], weight[m]) for m in ids],
+                                       "id long, parent long, w long")
+        got = {r.id: (r.pre, r.size, r.depth, r.sum_w)
+               for r in links.subtree_tour(forest, weights=["w"]).collect()}
+        assert got == _preorder(parents, weight)
