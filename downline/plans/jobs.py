@@ -54,7 +54,10 @@ def next_descendants(target: DataFrame, performance: DataFrame, payouts: DataFra
     fresh = hierarchy.descendant_pairs(hierarchy.current_nodes(performance),
                                        hierarchy.eligible_ancestors(performance), levels)
     aged = snapshots.rebuild_pairs(target, fresh)
-    return hierarchy.label_generations(aged, payouts, last_period, only=F.col("state") == 1)
+    # Only current rows are relabelled, so only they meet the payout labels in a join.
+    current = F.coalesce(F.col("state") == 1, F.lit(False))
+    labelled = hierarchy.label_generations(aged.where(current), payouts, last_period)
+    return labelled.unionByName(aged.where(~current))
 
 
 def next_groups_refresh(target: DataFrame, members: DataFrame, period: int) -> DataFrame:
