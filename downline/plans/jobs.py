@@ -9,6 +9,8 @@ version intact and can simply run again.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,7 +93,8 @@ def nightly(tables: dict[str, DataFrame], run_dir: str, last_period: int,
     Performance is written first and its written version feeds family,
     recruits and descendants.  A table whose folder already exists in
     ``run_dir`` is reused, so a stopped run restarts from the first unwritten
-    table.  ``read_back(path)`` reads a finished table (needed to reuse one).
+    table.  After performance, the four other rebuilds run concurrently.
+    ``read_back(path, name)`` reads a finished table (needed to reuse one).
     """
     spark = tables["members"].sparkSession
     out: dict[str, DataFrame] = {}
@@ -105,12 +108,18 @@ def nightly(tables: dict[str, DataFrame], run_dir: str, last_period: int,
         return out[name]
 
     perf = step("performance", lambda: next_performance(tables["performance"], tables["members"]))
-    step("family", lambda: next_family(tables["family"], perf))
-    step("recruits", lambda: next_recruits(tables["recruits"], perf))
-    step("descendants", lambda: next_descendants(tables["descendants"], perf, tables["payouts"],
-                                                 last_period))
-    step("group_members", lambda: next_groups(tables["group_members"], tables["sales_history"]))
-    return out
+    # The other four only read the written performance table (or nothing new), so their jobs are
+    # submitted together and share the cluster.
+    later = {
+        "family": lambda: next_family(tables["family"], perf),
+        "recruits": lambda: next_recruits(tables["recruits"], perf),
+        "descendants": lambda: next_descendants(tables["descendants"], perf, tables["payouts"], last_period),
+        "group_members": lambda: next_groups(tables["group_members"], tables["sales_history"]),
+    }
+    with ThreadPoolExecutor(max_workers=len(later)) as pool:
+        for future in [pool.submit(step, name, build) for name, build in later.items()]:
+            future.result()
+    return {name: out[name] for name in ["performance", *later]}
 
 
 def table_state_rows(tables: dict[str, DataFrame]) -> DataFrame:
