@@ -23,18 +23,14 @@ def storage_root(spark: SparkSession) -> str:
     On a cluster ``spark.checkpoint.dir`` must name shared storage.  Only a
     local session without the setting gets a fresh folder of its own.
     """
+    context = spark.sparkContext._jsc.sc()
     root = spark.conf.get(_STORAGE_KEY, None)
-    if not root:
-        checkpoint = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = checkpoint.get() if checkpoint.isDefined() else None
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+    # Each call of setCheckpointDir makes another folder, so it is called once a session.
+    if not context.getCheckpointDir().isDefined():
+        if not root and not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {_STORAGE_KEY} to a shared folder before running jobs")
-        root = tempfile.mkdtemp(prefix="downline-")
-        spark.conf.set(_STORAGE_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+        spark.sparkContext.setCheckpointDir(root or tempfile.mkdtemp(prefix="downline-"))
+    return (root or context.getCheckpointDir().get()).rstrip("/")
 
 
 def new_version_path(root: str, table: str) -> str:
