@@ -11,12 +11,16 @@ from downline.llm.linededup import drop_repeated_lines
 from downline.llm.packing import cut_to_pieces, pack, token_ids
 from downline.llm.pieces import decode_pieces, encode_pieces
 from downline.llm.quality import QUALITY
+from downline.llm.repeats import drop_repeated_strings
 from downline.llm.simhash import near_duplicates
+from downline.llm.surrogates import replace_personal_data
 from downline.llm.topk import top_k
 from downline.llm.toxicity import TOXIC_FROM, TOXICITY
 from downline.llm.winnowing import Winnowing, likeness, with_next_document
 from downline.sources.storage import storage_root
 
+# Published corpora need a secret of their own here.
+SURROGATE_KEY = "surrogates"
 SEQUENCE_LENGTH = 1024
 END_ID = 2
 
@@ -102,6 +106,19 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def documents_without_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with surrogates for its personal data."""
+    return replace_personal_data(_table(spark, tables_dir, "documents").select("doc_id", "text"), SURROGATE_KEY)
+
+
+def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that stand elsewhere too."""
+    left = drop_repeated_strings(_table(spark, tables_dir, "documents"), length=400)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document and of a copy whose last third comes from its neighbour."""
     winnowing = Winnowing()

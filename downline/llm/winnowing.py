@@ -32,27 +32,12 @@ class Winnowing:
 
         A text shorter than ``gram`` is one gram; an empty text keeps nothing.
         """
-        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + np.uint64(1)
+        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
         if not len(codes):
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        gram = min(self.gram, len(codes))
-        count = len(codes) - gram + 1
-        rolled = _runs(codes, gram)
-        rolled = (rolled ^ (rolled >> np.uint64(31))) * _MIX
-        hashes = (rolled ^ (rolled >> np.uint64(29))) >> np.uint64(32)
-        # The smallest key is the smallest hash, and of equals the one furthest right.
-        at = np.arange(count, dtype=np.uint64)
-        if count >= 1 << 32:
-            raise ValueError("a text of more than 2**32 characters")
-        keys = (hashes << np.uint64(32)) | (np.uint64(0xFFFFFFFF) - at)
-        window = min(self.window, count)
-        width = 1
-        while width < window:
-            step = min(width, window - width)
-            keys = np.minimum(keys[:len(keys) - step], keys[step:])
-            width += step
-        kept = np.unique(np.uint64(0xFFFFFFFF) - (keys & np.uint64(0xFFFFFFFF))).astype(np.int64)
-        return hashes[kept].astype(np.int64), kept
+        hashes = rolling_hashes(codes, min(self.gram, len(codes)))
+        kept = rightmost_least(hashes, min(self.window, len(hashes)))
+        return (hashes[kept] >> np.uint64(32)).astype(np.int64), kept
 
     def fingerprint(self, text: Column) -> Column:
         """Array of ``hash`` and ``position`` for each whole text; a null text keeps nothing."""
@@ -69,18 +54,38 @@ class Winnowing:
         return selected(text)
 
 
-def _runs(codes: np.ndarray, width: int) -> np.ndarray:
-    """Polynomial hashes of every run of ``width`` codes, by doubling."""
-    out, done = np.zeros(len(codes) + 1, np.uint64), 0  # runs of `done` codes so far
+def rolling_hashes(codes: np.ndarray, width: int) -> np.ndarray:
+    """64-bit hash of every run of ``width`` codes.
+
+    Polynomial hashes of runs of 1, 2, 4, ... codes are doubled and joined up to ``width``.
+    """
+    codes = codes.astype(np.uint64) + np.uint64(1)
+    out, done = np.zeros(len(codes) + 1, np.uint64), 0
     part, size = codes, 1
     while True:
         if width & size:
             n = len(codes) - done - size + 1
             out, done = out[:n] * np.uint64(pow(_BASE, size, 1 << 64)) + part[done:done + n], done + size
         if done == width:
-            return out
+            break
         n = len(codes) - 2 * size + 1
         part, size = part[:n] * np.uint64(pow(_BASE, size, 1 << 64)) + part[size:size + n], 2 * size
+    out = (out ^ (out >> np.uint64(31))) * _MIX
+    return out ^ (out >> np.uint64(29))
+
+
+def rightmost_least(hashes: np.ndarray, window: int) -> np.ndarray:
+    """Places of the smallest hash of each window, compared by the upper 32 bits; of equals the rightmost."""
+    if len(hashes) >= 1 << 32:
+        raise ValueError("a text of more than 2**32 characters")
+    last = np.uint64(0xFFFFFFFF)
+    keys = (hashes & ~last) | (last - np.arange(len(hashes), dtype=np.uint64))
+    width = 1
+    while width < window:
+        step = min(width, window - width)
+        keys = np.minimum(keys[:-step], keys[step:])
+        width += step
+    return np.unique(last - (keys & last)).astype(np.int64)
 
 
 def likeness(left: Column, right: Column) -> Column:
