@@ -124,13 +124,14 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     winnowing = Winnowing()
     hashes = lambda text: winnowing.fingerprint(text)["hash"]
     documents = _table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    both = with_next_document(documents.withColumn("hashes", hashes(F.col("text"))), "doc_id", ["text", "hashes"])
+    both = with_next_document(documents, "doc_id", ["text"])
     size, changed = F.char_length("text"), F.floor(F.char_length("text") / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), size - changed), F.substring("next_text", F.lit(1), changed))
     digits = lambda c: F.array_join(F.transform(c, lambda h: F.lpad(F.lower(F.hex(h)), 8, "0")), "")
-    return (both.select("doc_id", size.cast("long").alias("n_chars"), edited.alias("edited"), "hashes", "next_hashes")
+    return (both.select("doc_id", size.cast("long").alias("n_chars"), edited.alias("edited"), "text", "next_text")
             .select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-                    "hashes", "next_hashes", hashes(F.col("edited")).alias("edited_hashes"))
+                    hashes(F.col("text")).alias("hashes"), hashes(F.col("next_text")).alias("next_hashes"),
+                    hashes(F.col("edited")).alias("edited_hashes"))
             .select("doc_id", "n_chars", "edited_sha256", digits("hashes").alias("fingerprint"),
                     digits("edited_hashes").alias("edited_fingerprint"),
                     likeness(F.col("hashes"), F.col("edited_hashes")).alias("near_edited"),
