@@ -48,7 +48,3 @@ def null_safe_equal(left: list[Column], right: list[Column]) -> Column:
     """Column-wise ``<=>`` of two equally long column lists, all of them."""
     return reduce(lambda acc, pair: acc & pair[0].eqNullSafe(pair[1]),
                   zip(left[1:], right[1:]), left[0].eqNullSafe(right[0]))
-
-
-def any_null(*cols: str | Column) -> Column:
-    return reduce(lambda acc, c: acc | _col(c).isNull(), cols[1:], _col(cols[0]).isNull())

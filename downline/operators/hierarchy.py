@@ -15,11 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from downline import schemas
-from downline.operators.intervals import levels_for, range_join, range_sums
+from downline.operators.intervals import levels_of_intervals, range_join, range_sums
 from downline.functions import GENERATION_CODES, generation_of_code
 
-_COORDS = ["tree_lo", "tree_hi", "tree_pos"]
-
 
 def select_state(table: DataFrame, state: int = 1) -> DataFrame:
     """Rows of one snapshot state; NULL states never match.  Prunes ``state`` partitions."""
@@ -33,26 +31,27 @@ NODE_COLUMNS = ["tree_pos", "tree_lo", "tree_hi", "tree_depth", "prev_level", "l
 def current_nodes(performance: DataFrame, state: int = 1, columns: list[str] | None = None) -> DataFrame:
     """One node per ``member_id`` among the snapshot rows of ``state``.
 
-    Should a member carry several rows, the one with the lowest placed
-    position wins, then the lowest value of each further node column in
+    Should a member carry several rows, one with all its tree coordinates
+    wins over one without, then the one with the lowest position, then the lowest value of each further node column in
     turn, so the choice is deterministic.  Only ``member_id`` and the node
     columns (plus ``columns``) are carried through the shuffle, and rows
     are reduced map-side, so repeats of one member cost nothing extra.
     """
     rows = select_state(performance, state)
     cols = NODE_COLUMNS + [c for c in (columns or []) if c not in NODE_COLUMNS + ["member_id"]]
-    order = F.struct(F.col("tree_pos").isNull().alias("_unplaced"), *[F.col(c) for c in cols])
+    incomplete = F.col("tree_pos").isNull() | F.col("tree_lo").isNull() | F.col("tree_hi").isNull()
+    order = F.struct(incomplete.alias("_incomplete"), *[F.col(c) for c in cols])
     picked = rows.groupBy("member_id").agg(F.min_by(F.struct(*[F.col(c) for c in cols]), order).alias("_row"))
     return picked.select("member_id", *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
 def tree_levels(rows: DataFrame) -> int:
-    """Block levels for the coordinates in ``rows``: one scan and a global maximum.
+    """Block levels for the subtree intervals in ``rows``: one scan and a global maximum.
 
     Pass the raw snapshot rows rather than :func:`current_nodes`, so the
     bound costs a column scan and no shuffle.
     """
-    return levels_for((rows, _COORDS))
+    return levels_of_intervals(rows, "tree_lo", "tree_hi")
 
 
 
@@ -117,10 +116,12 @@ def _cut_flags(nodes: DataFrame, levels: int | None = None) -> DataFrame:
     ``d``, over ``d``'s containing nodes ordered by ``tree_lo``, finds the
     highest level below each ancestor: a partition holds one member's
     ancestors, never a whole subtree.  Nodes sharing ``a``'s start are
-    handled by keeping the two highest levels of that start.  A node without
-    a position can be an ancestor but never a breakaway.
+    handled by keeping the two highest levels of that start.  ``d`` itself
+    may be such a ``b`` even where its own interval is unknown, so its level
+    is compared apart.
     """
-    pairs = containment_pairs(nodes, include_self=True, anc_extra=["prev_level"], levels=levels)
+    pairs = containment_pairs(nodes, include_self=True, anc_extra=["prev_level"],
+                              desc_extra=["prev_level"], levels=levels)
     # Descending order with an "unbounded preceding" frame: Spark keeps a running maximum for
     # it, where a frame ending at "unbounded following" would be recomputed for every row.
     later = Window.partitionBy("d_id").orderBy(F.desc("a_lo")).rangeBetween(Window.unboundedPreceding, -1)
@@ -138,7 +139,8 @@ def _cut_flags(nodes: DataFrame, levels: int | None = None) -> DataFrame:
     tie_other = (F.when((F.col("_own") == F.col("_tie_max")) & (F.col("_tie_max_n") == 1),
                         F.col("_tie_next"))
                  .otherwise(F.col("_tie_max")))
-    cut = threshold.isNotNull() & (F.greatest(F.col("_later_max"), tie_other) >= threshold)
+    itself = F.when(F.col("a_id") != F.col("d_id"), F.col("d_prev_level"))
+    cut = threshold.isNotNull() & (F.greatest(F.col("_later_max"), tie_other, itself) >= threshold)
     return flagged.select("a_id", "d_id", F.coalesce(cut, F.lit(False)).alias("cut"))
 
 
@@ -188,18 +190,15 @@ def payout_labels(payouts: DataFrame, period: int) -> DataFrame:
             .agg(F.max(generation_of_code("code")).alias("_paid")))
 
 
-def label_generations(pairs: DataFrame, payouts: DataFrame, period: int,
-                      only: F.Column | None = None) -> DataFrame:
+def label_generations(pairs: DataFrame, payouts: DataFrame, period: int) -> DataFrame:
     """Set ``generation`` on ``pairs`` to the highest generation paid on the pair in ``period``.
 
     Labels are aggregated per pair before the join, so repeated payout lines
     change nothing and payouts on other pairs add no rows.  Pairs without a
-    payout keep their generation.  ``only`` limits which rows are relabelled.
+    payout keep their generation.
     """
     labelled = pairs.join(payout_labels(payouts, period), ["member_id", "child_id"], "left")
     new = F.coalesce(F.col("_paid"), F.col("generation"))
-    if only is not None:
-        new = F.when(only, new).otherwise(F.col("generation"))
     return labelled.withColumn("generation", new.cast("int")).drop("_paid").select(*pairs.columns)
 
 
@@ -267,14 +266,14 @@ def generation_drift(nodes: DataFrame, eligible: DataFrame, payouts: DataFrame,
                      levels: int | None = None) -> DataFrame:
     """Descendant pairs whose paid generation in ``period`` differs from their placement gap.
 
-    ``generation`` comes from the payouts (0 when none), ``depth_generation``
-    from the levels between the pair (0 beyond three).  A pair paid as the
+    ``generation`` comes from the payouts, ``depth_generation`` from the
+    levels between the pair (0 beyond three).  Pairs without a payout are left out.  A pair paid as the
     wrong generation, or paid although more than three levels apart, shows
     up here, so the payout run can be audited against the tree.
     """
     by_depth = generation_by_depth(nodes, eligible, levels=levels)
     paid = payout_labels(payouts, period)
-    return (by_depth.join(paid, ["member_id", "child_id"], "left")
-            .select("member_id", "child_id", F.coalesce(F.col("_paid"), F.lit(0)).alias("generation"),
+    return (by_depth.join(paid, ["member_id", "child_id"])
+            .select("member_id", "child_id", F.col("_paid").alias("generation"),
                     "depth_generation", "gap")
             .where(F.col("generation") != F.col("depth_generation")))

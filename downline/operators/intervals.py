@@ -15,9 +15,9 @@ the bit length of the largest position.  Range *aggregates* (counts and sums
 over an interval) pre-aggregate the descendant side per block first, so they
 never materialise the pairs at all.
 
-Position 0 is shared by every unplaced member, so the blocks holding it are
-salted: rows at position 0 are spread over ``salts`` sub-keys and each cover
-block containing 0 is replicated to all of them.
+A block of the upper levels may hold a large share of all members, and position
+0 is shared by every unplaced member.  Such blocks are salted: their members are
+spread over ``salts`` sub-keys, and each cover block is replicated to all of them.
 """
 
 from __future__ import annotations
@@ -27,6 +27,9 @@ from pyspark.sql import functions as F
 
 _K, _B, _SALT, _DEP = "_lvl", "_blk", "_salt", "_dep"
 
+# Blocks of so many upper levels are salted: each may hold 1/64 of the positions or more.
+_UPPER = 6
+
 
 def _shr(x: Column, k: Column) -> Column:
     """Arithmetic right shift by a column amount (floor division by ``2^k``)."""
@@ -47,6 +50,17 @@ def levels_for(*frames_and_cols: tuple[DataFrame, list[str]]) -> int:
     return max(biggest + 1, 1).bit_length() + 2
 
 
+def levels_of_intervals(rows: DataFrame, lo: str, hi: str) -> int:
+    """Number of block levels that cover the longest interval: no cover uses a higher one."""
+    longest = rows.agg(F.max(F.col(hi) - F.col(lo) + 1)).first()[0]
+    return max(int(longest or 1), 1).bit_length()
+
+
+def _crowded(levels: int) -> Column:
+    """Blocks that may hold a large share of all positions: those of the upper levels, and position 0."""
+    return (F.col(_K) >= levels - _UPPER) | (F.col(_B) == 0)
+
+
 def _ancestor_blocks(anc: DataFrame, lo: Column, hi: Column, levels: int, salts: int,
                      band: tuple[Column, int, int] | None) -> DataFrame:
     """Rows ``(anc..., _lvl, _blk)``: the canonical dyadic cover of each ``[lo, hi]``.
@@ -70,7 +84,7 @@ def _ancestor_blocks(anc: DataFrame, lo: Column, hi: Column, levels: int, salts:
               .drop("_left", "_right"))
     if salts > 1:
         blocks = blocks.withColumn(
-            _SALT, F.explode(F.when(F.col(_B) == 0, F.sequence(F.lit(0), F.lit(salts - 1)))
+            _SALT, F.explode(F.when(_crowded(levels), F.sequence(F.lit(0), F.lit(salts - 1)))
                              .otherwise(F.array(F.lit(0)))))
     if band is not None:
         depth, low, high = band
@@ -86,7 +100,7 @@ def _descendant_blocks(desc: DataFrame, pos: Column, levels: int, salts: int,
               .withColumn(_B, _shr(pos, F.col(_K))))
     if salts > 1:
         blocks = blocks.withColumn(
-            _SALT, F.when(pos == 0, F.pmod(F.xxhash64(*[F.col(c) for c in desc.columns]),
+            _SALT, F.when(_crowded(levels), F.pmod(F.xxhash64(*[F.col(c) for c in desc.columns]),
                                            F.lit(salts)))
             .otherwise(F.lit(0)).cast("int"))
     if band_depth is not None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from downline import schemas
-from downline.operators.intervals import levels_for, range_sums
+from downline.operators.intervals import levels_of_intervals, range_sums
 
 _MONEY = schemas.MEMBER_FIELDS[10][1]
 
@@ -31,7 +31,7 @@ def qualified_leader_counts(base: DataFrame, min_level: int = 2, max_depth: int
         F.col("tree_pos").alias("_pos"), F.col("tree_depth").alias("_d_depth"))
     counts = range_sums(anc, leaders, key="member_id", lo="_lo1", hi="tree_hi", pos="_pos",
                         values={"_n": F.lit(1)},
-                        levels=levels_for((base, ["tree_lo", "tree_hi", "tree_pos"])),
+                        levels=levels_of_intervals(base, "tree_lo", "tree_hi"),
                         band=("_a_depth", "_d_depth", 0, max_depth))
     # A node never counts itself; only malformed coordinates (tree_pos > tree_lo) could place it
     # inside its own range.

@@ -28,8 +28,8 @@ def tree_integrity_check(members: DataFrame) -> DataFrame:
     broken = {
         "null_coordinate": lo.isNull() | hi.isNull() | pos.isNull() | depth.isNull(),
         "partial_zero": zeros.between(1, 2),
-        "interval": placed & ~pos.between(lo, hi),
-        "outside_upline": placed & up & ~((F.col("_u_pos") < pos) & (pos <= F.col("_u_hi"))),
+        "interval": placed & lo.isNotNull() & ~pos.between(lo, hi),
+        "outside_upline": placed & up & pos.isNotNull() & F.col("_u_pos").isNotNull() & ~((F.col("_u_pos") < pos) & (pos <= F.col("_u_hi"))),
         "depth": placed & up & (depth != F.col("_u_depth") + 1),
     }
     flags = F.array(*[F.when(F.coalesce(broken[r], F.lit(False)), F.lit(r)) for r in _RULES])
