@@ -50,28 +50,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def _same_or_inside(child: str, parent: str) -> bool:
-    strip = lambda p: p.replace("file://", "").replace("file:", "").rstrip("/")
-    child, parent = strip(child), strip(parent)
-    return child == parent or child.startswith(parent + "/")
-
-
 def write_table(df: DataFrame, path: str, *, partition_by: list[str] | None = None,
                 fmt: str = "parquet") -> DataFrame:
     """Write ``df`` to the new location ``path`` and return the table read back.
 
-    Refuses to write where ``df`` reads from, or over an existing table.  The
-    data lands in a staging folder first and is renamed into place after the
-    write job committed.
+    Refuses to write over an existing table, so a job never overwrites what it
+    reads.  The data lands in a hidden staging folder first and is renamed into
+    place after the write job committed.  Partitioned tables are rebalanced, so that
+    a partition's rows lie in few files.
     """
     spark = df.sparkSession
-    for source in df.inputFiles():
-        if _same_or_inside(source, path):
-            raise ValueError(f"refusing to overwrite {path}: the job reads from it")
     if path_exists(spark, path):
         raise FileExistsError(f"{path} already exists; write each version to a new location")
-    staging = f"{path.rstrip('/')}.__staging-{uuid.uuid4().hex[:8]}"
-    writer = df.write.mode("error").format(fmt)
+    parent, _, name = path.rstrip("/").rpartition("/")
+    staging = f"{parent}/_staging-{name}-{uuid.uuid4().hex[:8]}"
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("error").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(staging)
@@ -81,3 +74,20 @@ def write_table(df: DataFrame, path: str, *, partition_by: list[str] | None = No
     if not fs.rename(jstaging, jfinal):
         raise OSError(f"could not publish {staging} as {path}")
     return spark.read.schema(df.schema).format(fmt).load(path).select(*df.columns)
+
+
+def versions(spark: SparkSession, root: str, table: str) -> list[str]:
+    """Paths of the complete versions of ``table`` under ``root``, oldest first."""
+    fs, folder = _fs(spark, f"{root.rstrip('/')}/{table}")
+    if not fs.exists(folder):
+        return []
+    found = [status.getPath() for status in fs.listStatus(folder)]
+    return [path.toString() for path in sorted(found, key=lambda p: p.getName()) if path.getName().startswith("v-")]
+
+
+def read_newest(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The version of ``table`` that was published last."""
+    paths = versions(spark, root, table)
+    if not paths:
+        raise FileNotFoundError(f"no version of {table} in {root}")
+    return spark.read.parquet(paths[-1])

@@ -171,7 +171,10 @@ def run_signup_recruits(spark: SparkSession, source: str, recruits: DataFrame, w
 
     _drain(stream_source(spark, source, schemas.MEMBERS, files_per_batch), work_dir, handle)
     added = _read_parts(spark, work_dir, "added", added_schema).drop("batch_id")
-    return recruits.unionByName(added)
+    # The target may be an earlier result of this stream and hold these pairs already.
+    current = recruits.where(F.col("state") == 1).select(*keys)
+    cond = null_safe_equal([added[k] for k in keys], [current[k] for k in keys])
+    return recruits.unionByName(added.join(current, cond, "left_anti"))
 
 
 def run_payout_repeat_flags(spark: SparkSession, source: str, work_dir: str,
