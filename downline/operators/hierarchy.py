@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from downline import schemas
-from downline.operators.intervals import levels_of_intervals, range_join, range_sums
 from downline.functions import GENERATION_CODES, generation_of_code
+from downline.operators.intervals import levels_of_intervals, nearest_by_rank, range_join, range_sums
+from downline.sources import storage_root
 
 
 def select_state(table: DataFrame, state: int = 1) -> DataFrame:
@@ -82,10 +83,44 @@ def containment_pairs(nodes: DataFrame, *, include_self: bool = False,
     return pairs if include_self else pairs.where(F.col("a_id") != F.col("d_id"))
 
 
+def _by_rows(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Nodes as ``id, lo, hi, pos, rank``: members with one plain row, and the distinct rows of all others.
+
+    A row is plain if its position is the start of its interval, or if it has no interval.
+    """
+    fields = {"lo": "tree_lo", "hi": "tree_hi", "pos": "tree_pos", "rank": "prev_level"}
+    rows = nodes.select(F.col("member_id").alias("id"), F.struct(*[F.col(c).alias(n) for n, c in fields.items()]).alias("row"))
+    members = rows.groupBy("id").agg(F.min("row").alias("row"), F.max("row").alias("other"))
+    plain = F.col("row").eqNullSafe(F.col("other")) & (
+        F.col("row.lo").isNull() | F.col("row.hi").isNull() | F.col("row.pos").eqNullSafe(F.col("row.lo")))
+    storage_root(nodes.sparkSession)
+    members = members.withColumn("plain", plain).checkpoint()
+    several = rows.join(members.where(~F.col("plain")).select("id"), "id", "left_semi").distinct()
+    return members.where("plain").select("id", "row.*"), several.select("id", "row.*").checkpoint()
+
+
+def _named(rows: DataFrame, prefix: str, *columns: str) -> DataFrame:
+    return rows.select(*[F.col(c).alias(f"{prefix}_{c}") for c in ("id", *columns)])
+
+
+def _under(outer: DataFrame, inner: DataFrame, levels: int, lo: str = "a_lo", hi: str = "a_hi") -> DataFrame:
+    return range_join(outer, inner, lo=lo, hi=hi, pos="d_pos", levels=levels)
+
+
 def subtree_pairs(nodes: DataFrame, levels: int | None = None) -> DataFrame:
-    """All ancestor/descendant pairs ``(member_id, child_id)``, a member never paired with itself."""
-    return containment_pairs(nodes, levels=levels).select(F.col("a_id").alias("member_id"),
-                                           F.col("d_id").alias("child_id"))
+    """All ancestor/descendant pairs ``(member_id, child_id)``, a member never paired with itself.
+
+    A member may have several rows; a pair counts once if any of its rows make it.
+    """
+    levels = levels or tree_levels(nodes)
+    single, several = _by_rows(nodes)
+    outer = lambda rows: _named(rows, "a", "lo", "hi")
+    inner = lambda rows: _named(rows, "d", "pos")
+    # Only members with several rows can repeat a pair, so all others need no distinct.
+    repeated = _under(outer(several), inner(single.unionByName(several)), levels).unionByName(
+        _under(outer(single), inner(several), levels)).select("a_id", "d_id").distinct()
+    return (_under(outer(single), inner(single), levels).select("a_id", "d_id").unionByName(repeated)
+            .where("a_id != d_id").select(F.col("a_id").alias("member_id"), F.col("d_id").alias("child_id")))
 
 
 def depth_bounded_pairs(nodes: DataFrame, max_depth: int = 3) -> DataFrame:
@@ -149,10 +184,64 @@ def family_pairs(nodes: DataFrame, levels: int | None = None) -> DataFrame:
 
     The threshold is the ancestor's ``prev_level``, so a member cut from its
     parent's family may stay in its grandparent's; a NULL level never cuts.
+
+    For each level, only the nearest node around ``d`` with at least that level can have
+    ``d`` in its family, so the subtree pairs are never built.  Nodes without a level
+    keep their whole subtree.  A member may have several rows: it breaks away by any row that
+    lies under any row of the ancestor, and takes along what lies under any of its own.
     """
-    flags = _cut_flags(nodes, levels)
-    return flags.where(~F.col("cut") & (F.col("a_id") != F.col("d_id"))).select(
-        F.col("a_id").alias("member_id"), F.col("d_id").alias("child_id"))
+    levels = levels or tree_levels(nodes)
+    single, several = _by_rows(nodes)
+    inner = _named(single, "d", "pos", "rank")
+    nearest = nearest_by_rank(_named(single, "a", "lo", "hi", "rank"), inner, key="a_id", lo="a_lo", hi="a_hi",
+                              rank="a_rank", pos="d_pos", levels=levels)
+    # A breakaway without an interval of its own is cut all the same.
+    ranked = nearest.where(F.col("d_rank").isNull() | (F.col("d_rank") < F.col("a_rank")))
+    unranked = _under(_named(single.where("rank is null"), "a", "lo", "hi"), inner, levels)
+    family = ranked.select("a_id", "d_id").unionByName(unranked.select("a_id", "d_id"))
+    if not several.isEmpty():
+        family = (family.join(_cut_by_several(single, several, levels), ["a_id", "d_id"], "left_anti")
+                  .unionByName(_families_of_several(single, several, levels))
+                  .unionByName(_families_with_several(single, several, levels)))
+    return family.where("a_id != d_id").select(F.col("a_id").alias("member_id"), F.col("d_id").alias("child_id"))
+
+
+def _cut_by_several(single: DataFrame, several: DataFrame, levels: int) -> DataFrame:
+    """Pairs of single-row members that a breakaway with several rows parts."""
+    breakaways = (_under(_named(single, "a", "lo", "hi", "rank"), _named(several, "d", "pos", "rank"), levels)
+                  .where("d_rank >= a_rank").select("a_id", F.col("d_id").alias("b_id")).distinct())
+    spans = breakaways.join(_named(several, "b", "lo", "hi"), "b_id").select("a_id", "b_lo", "b_hi").distinct()
+    return _under(spans, _named(single, "d", "pos"), levels, "b_lo", "b_hi").select("a_id", "d_id")
+
+
+def _families_of_several(single: DataFrame, several: DataFrame, levels: int) -> DataFrame:
+    """Family pairs whose ancestor has several rows, each with a level of its own."""
+    every = single.unionByName(several)
+    below = _under(_named(several, "a", "lo", "hi", "rank"), _named(every, "d", "pos", "rank"), levels).where("a_id != d_id")
+    breakaways = (below.select("a_id", "d_id", "d_rank").distinct()
+                  .join(_named(several, "a", "rank").distinct(), "a_id").where("d_rank >= a_rank")
+                  .select("a_id", "a_rank", F.col("d_id").alias("b_id")).distinct())
+    # Equal intervals count once, so unplaced breakaways do not multiply.
+    spans = breakaways.join(_named(every, "b", "lo", "hi"), "b_id").select("a_id", "a_rank", "b_lo", "b_hi").distinct()
+    cut = (_under(spans, _named(every, "d", "pos"), levels, "b_lo", "b_hi").select("a_id", "a_rank", "d_id")
+           .unionByName(breakaways.withColumnRenamed("b_id", "d_id")))
+    return below.join(cut, ["a_id", "a_rank", "d_id"], "left_anti").select("a_id", "d_id").distinct()
+
+
+def _families_with_several(single: DataFrame, several: DataFrame, levels: int) -> DataFrame:
+    """Family pairs of single-row ancestors whose descendant has several rows."""
+    every = single.unionByName(several)
+    inner = _named(several, "d", "pos")
+    pairs = _under(_named(single, "a", "lo", "hi", "rank"), inner, levels).drop("d_pos").distinct()
+    around = (_under(_named(every, "b", "lo", "hi"), inner, levels, "b_lo", "b_hi").select("b_id", "d_id")
+              .unionByName(several.select(F.col("id").alias("b_id"), F.col("id").alias("d_id"))).distinct())
+    # At one position the two highest members decide, as one of them is not the ancestor itself.
+    highest = Window.partitionBy("d_id", "b_pos").orderBy(F.desc("b_rank"), "b_id")
+    marks = (around.join(_named(every, "b", "pos", "rank").dropna(), "b_id")
+             .groupBy("d_id", "b_pos", "b_id").agg(F.max("b_rank").alias("b_rank"))
+             .withColumn("_place", F.row_number().over(highest)).where("_place <= 2"))
+    cut = pairs.join(marks, "d_id").where("b_pos between a_lo and a_hi and b_rank >= a_rank and b_id != a_id")
+    return pairs.join(cut.select("a_id", "d_id"), ["a_id", "d_id"], "left_anti").select("a_id", "d_id")
 
 
 def breakaway_members(nodes: DataFrame, levels: int | None = None) -> DataFrame:

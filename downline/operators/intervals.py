@@ -22,7 +22,7 @@ spread over ``salts`` sub-keys, and each cover block is replicated to all of the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _K, _B, _SALT, _DEP = "_lvl", "_blk", "_salt", "_dep"
@@ -145,3 +145,32 @@ def range_sums(anc: DataFrame, desc: DataFrame, *, key: str, lo: str, hi: str, p
     a = _ancestor_blocks(anc.select(key, lo, hi, *([band[0]] if band else [])),
                          F.col(lo), F.col(hi), levels, 1, band_anc).select(key, *keys)
     return a.join(d, keys, "inner").groupBy(key).agg(*[F.sum(n).alias(n) for n in values])
+
+
+def _undominated(rows: DataFrame, by: list[str]) -> DataFrame:
+    """Per ``by``, the ``(_start, _rank)`` that no other one of later or equal start and higher or equal rank beats."""
+    earlier = (Window.partitionBy(*by).orderBy(F.desc("_start"), F.desc("_rank"))
+               .rowsBetween(Window.unboundedPreceding, -1))
+    return (rows.groupBy(*by, "_start", "_rank").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+            .withColumn("_beaten", F.max("_rank").over(earlier))
+            .where(F.col("_beaten").isNull() | (F.col("_rank") > F.col("_beaten"))).drop("_beaten"))
+
+
+def nearest_by_rank(anc: DataFrame, desc: DataFrame, *, key: str, lo: str, hi: str, rank: str, pos: str,
+                    levels: int, salts: int = 16) -> DataFrame:
+    """Per desc row and rank, the nearest interval around it that has this rank or a higher one.
+
+    Returns the desc columns, ``key`` and ``rank`` of every interval that contains
+    the desc row while no other one with the same or a later start and at least its rank
+    does.  Each block keeps only such intervals, at most one per rank, so the pairs of
+    a long chain of nested intervals are never built.  Desc rows must be distinct.
+    """
+    covers = _ancestor_blocks(anc.where(F.col(rank).isNotNull()).select(
+        F.col(key).alias("_first"), F.col(key).alias("_last"), F.col(lo).alias("_start"), F.col(hi).alias("_end"),
+        F.col(rank).alias("_rank")), F.col("_start"), F.col("_end"), levels, 1, None)
+    spread = F.when(_crowded(levels), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    blocks = _undominated(covers, [_K, _B]).withColumn(_SALT, F.explode(spread))
+    found = blocks.join(_descendant_blocks(desc, F.col(pos), levels, salts, None).hint("merge"), [_K, _B, _SALT])
+    # Two intervals of one start and rank beat each other.
+    return (_undominated(found, desc.columns).where(F.col("_first") == F.col("_last"))
+            .select(*desc.columns, F.col("_first").alias(key), F.col("_rank").alias(rank)))

@@ -116,7 +116,7 @@ def upsert_current(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_R
 # --- tree closures and metrics -------------------------------------------------
 
 def subtree_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return hierarchy.subtree_pairs(_nodes(spark, base_dir), levels=_levels(spark, base_dir))
+    return hierarchy.subtree_pairs(hierarchy.select_state(table(spark, base_dir, "performance")))
 
 
 def depth_bounded_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -136,7 +136,7 @@ def breakaway_members(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def family_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return hierarchy.family_pairs(_nodes(spark, base_dir), levels=_levels(spark, base_dir))
+    return hierarchy.family_pairs(hierarchy.select_state(table(spark, base_dir, "performance")))
 
 
 def descendant_pairs(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -30,8 +30,7 @@ def next_performance(target: DataFrame, members: DataFrame, root_id: int = 1) ->
 
 def next_family(target: DataFrame, performance: DataFrame) -> DataFrame:
     """New family closure of the current performance snapshot, aged in."""
-    levels = hierarchy.tree_levels(hierarchy.select_state(performance, 1))
-    fresh = hierarchy.family_pairs(hierarchy.current_nodes(performance), levels)
+    fresh = hierarchy.family_pairs(hierarchy.select_state(performance, 1))
     return snapshots.rebuild_pairs(target, fresh)
 
 
