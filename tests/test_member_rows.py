@@ -58,5 +58,5 @@ def test_a_deep_chain_does_not_build_its_pairs(spark):
     depth = 2000
     nodes = spark.range(1, depth + 1).selectExpr(
         "id as member_id", "id as tree_lo", f"{depth}L as tree_hi", "id as tree_pos", "cast(id % 3 as int) as prev_level")
-    # Of each member's levels above, only the nearest two that are higher than all below can keep it.
+    # At most the nearest two higher levels keep each member.
     assert hierarchy.family_pairs(nodes).count() < 2 * depth
