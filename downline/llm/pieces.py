@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -84,7 +86,8 @@ class PieceCoder:
         self.word = re.compile(f"{_GAP}*[^{_GAP}]+|{_GAP}+")
         longest = max((len(p) for p in symbols if not p.strip(_GAP)), default=0)
         if longest > 1:
-            runs = self.merge_words([_GAP * n for n in range(longest, 3 * longest + 1)])
+            ids, ends = self.merge_words([_GAP * n for n in range(longest, 3 * longest + 1)])
+            runs = np.split(ids, ends[:-1])
             if all(len(a) + 1 == len(b) and [symbols[_GAP * longest], *a] == b.tolist()
                    for a, b in zip(runs, runs[longest:])):
                 run = f"{_GAP}{{{longest}}}(?={_GAP}{{{longest}}})"
@@ -99,8 +102,14 @@ class PieceCoder:
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where(self.keys[at] == key, self.ranks[at], _NONE), self.merged[at]
 
-    def merge_words(self, words: list[str]) -> list[np.ndarray]:
-        """Piece ids of each word."""
+    def _pairs(self, symbols: np.ndarray, word: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank and piece of the symbols at ``at`` with the one after each, in the same word."""
+        after = np.minimum(at + 1, len(symbols) - 1)
+        rank, piece = self._look_up(symbols[at], symbols[after])
+        return np.where((after > at) & (word[after] == word[at]), rank, _NONE), piece
+
+    def merge_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of all words, and where each word's end."""
         codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
         symbols = self.symbol_of[codes]
         owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
@@ -109,10 +118,8 @@ class PieceCoder:
         parts = np.append(True, (owner[1:] != owner[:-1]) | ~found)[:len(codes)]
         word, owner = np.cumsum(parts) - 1, owner[parts]
         done_symbols, done_words = [], []
+        rank, piece = self._pairs(symbols, word, np.arange(len(symbols)))
         while len(symbols):
-            rank, piece = self._look_up(symbols[:-1], symbols[1:])
-            rank = np.append(np.where(word[:-1] == word[1:], rank, _NONE), _NONE)
-            piece = np.append(piece, 0)
             starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
             lengths = np.diff(np.append(starts, len(word)))
             least = np.minimum.reduceat(rank, starts)
@@ -142,19 +149,26 @@ class PieceCoder:
 
             symbols = np.where(merge, piece, symbols)
             keep = ~np.append(False, merge[:-1]) & ~finished
-            symbols, word = symbols[keep], word[keep]
+            merge, symbols, word, rank, piece = (x[keep] for x in (merge, symbols, word, rank, piece))
+            # Only pairs with a new piece have another rank than before.
+            at = np.flatnonzero(merge | np.append(merge[1:], False)[:len(merge)])
+            rank[at], piece[at] = self._pairs(symbols, word, at)
         symbols = np.concatenate([*done_symbols, np.zeros(0, np.int64)])
         word = np.concatenate([*done_words, np.zeros(0, np.int64)])
         order = np.argsort(word, kind="stable")
-        symbols, word = symbols[order], owner[word[order]]
-        return np.split(symbols, np.searchsorted(word, np.arange(1, len(words))))
+        ids, word = self._with_bytes(symbols[order], owner[word[order]])
+        return ids, np.searchsorted(word, np.arange(1, len(words) + 1))
 
-    def _with_bytes(self, symbols: np.ndarray) -> np.ndarray:
+    def _with_bytes(self, symbols: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Replace characters without a piece by the ids of their bytes."""
-        if not (symbols >= self.size).any():
-            return symbols
-        parts = [self.byte_ids[list(chr(s - self.size).encode())] if s >= self.size else [s] for s in symbols.tolist()]
-        return np.concatenate(parts)
+        plain = symbols >= self.size
+        codes = symbols[plain] - self.size
+        lengths = np.ones(len(symbols), np.int64)
+        lengths[plain] += np.searchsorted([0x80, 0x800, 0x10000], codes, side="right")
+        ids = np.repeat(symbols, lengths)
+        spelled = codes.astype("<u4").tobytes().decode("utf-32-le").encode()
+        ids[np.repeat(plain, lengths)] = self.byte_ids[np.frombuffer(spelled, np.uint8)]
+        return ids, np.repeat(word, lengths)
 
     def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
         """Ids of each whole text and ``end_id``; a null text is empty."""
@@ -163,8 +177,9 @@ class PieceCoder:
             self.words.clear()
         new = list({w for words in split for w in words}.difference(self.words))
         if new:
-            for w, ids in zip(new, self.merge_words(new)):
-                self.words[w] = self._with_bytes(ids).astype(np.int32).tobytes()
+            ids, ends = self.merge_words(new)
+            data = ids.astype(np.int32).tobytes()
+            self.words.update(zip(new, (data[a:b] for a, b in pairwise([0, *(4 * ends).tolist()]))))
         end = np.int32(end_id).tobytes()
         return [np.frombuffer(b"".join([*map(self.words.__getitem__, words), end]), np.int32) for words in split]
 
@@ -177,12 +192,18 @@ class PieceCoder:
         return text.removeprefix(" ")
 
 
+@cache
+def _coder(model_file: str) -> PieceCoder:
+    """One coder for all tasks of a worker process."""
+    return PieceCoder(model_file)
+
+
 def encode_pieces(text: Column, model_file: str, end_id: int) -> Column:
     """Piece ids of each whole text, ``end_id`` last.  ``model_file`` must be readable on every executor."""
 
     @arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = PieceCoder(model_file)
+        coder = _coder(model_file)
         for texts in batches:
             yield _in_lists([ids for i in range(0, len(texts), 500)
                              for ids in coder.encode(texts[i:i + 500].to_pylist(), end_id)])
@@ -195,7 +216,7 @@ def decode_pieces(ids: Column, model_file: str) -> Column:
 
     @arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = PieceCoder(model_file)
+        coder = _coder(model_file)
         for lists in batches:
             yield pa.array([coder.decode(np.asarray(x.values, np.int64)) if x.is_valid else "" for x in lists], pa.string())
 
