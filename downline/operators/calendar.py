@@ -39,6 +39,15 @@ def period_days(calendar: DataFrame) -> DataFrame:
     return calendar.select("period", F.explode(F.sequence("start_date", "end_date")).alias("day"))
 
 
+def calendar_days(calendar: DataFrame) -> DataFrame:
+    """Every day of every period with the period's number in its year and the week, from 1, it lies in."""
+    week = F.floor(F.datediff("day", "start_date") / 7) + 1
+    return (calendar.where("start_date <= end_date")
+            .withColumn("day", F.explode(F.sequence("start_date", "end_date")))
+            .select("day", F.col("period").alias("year_period"), (F.col("period") % 100).cast("int").alias("period_number"),
+                    week.cast("int").alias("current_week"), "start_date", "end_date", "week_count", "process_gap_days"))
+
+
 def resolve_period(calendar: DataFrame, run_date: str | dt.date) -> tuple[int | None, int | None]:
     """Current and previous business period of ``run_date`` (a tiny driver-side lookup)."""
     day = F.to_date(F.lit(str(run_date)))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from downline import schemas
 from downline.operators import calendar as cal
-from downline.operators import activity, hierarchy, membership, metrics, quality, sketches, snapshots
+from downline.operators import activity, cohorts, hierarchy, membership, metrics, quality, sketches, snapshots
 from downline.operators import links as chains
 from downline.operators import payouts as pay
 from downline.plans import jobs
@@ -514,3 +514,19 @@ def generation_drift(spark: SparkSession, base_dir: str, run_date: str = DEFAULT
     perf = table(spark, base_dir, "performance")
     return hierarchy.generation_drift(hierarchy.current_nodes(perf), hierarchy.eligible_ancestors(perf),
                                       table(spark, base_dir, "payouts"), last, levels=_levels(spark, base_dir))
+
+
+# --- calendar, group and cohort reports ----------------------------------------
+
+def calendar_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cal.calendar_days(table(spark, base_dir, "calendar"))
+
+
+def group_period_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cohorts.group_period_report(table(spark, base_dir, "sales_history"), table(spark, base_dir, "payouts"),
+                                       table(spark, base_dir, "calendar"))
+
+
+def signup_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cohorts.signup_retention(table(spark, base_dir, "members"), table(spark, base_dir, "sales_history"),
+                                    table(spark, base_dir, "calendar"))
