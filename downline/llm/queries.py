@@ -121,6 +121,8 @@ def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) ->
 
 def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document and of a copy whose last third comes from its neighbour."""
+    # A row holds three whole texts here, so fewer rows than usual go to Python at once.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
     winnowing = Winnowing()
     hashes = lambda text: winnowing.fingerprint(text)["hash"]
     documents = _table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))

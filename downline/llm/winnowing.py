@@ -42,14 +42,14 @@ class Winnowing:
     def fingerprint(self, text: Column) -> Column:
         """Array of ``hash`` and ``position`` for each whole text; a null text keeps nothing."""
 
+        # Fingerprints of several columns share one Python worker, as this takes no iterator.
         @arrow_udf("array<struct<hash: long, position: long>>")
-        def selected(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in batches:
-                kept = [self.select(text.as_py() or "") for text in texts]
-                hashes, positions = (np.concatenate([*(x[i] for x in kept), np.zeros(0, np.int64)]) for i in (0, 1))
-                offsets = np.cumsum([0, *(len(x[0]) for x in kept)])
-                yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(
-                    [pa.array(hashes), pa.array(positions)], ["hash", "position"]))
+        def selected(texts: pa.Array) -> pa.Array:
+            kept = [self.select(text.as_py() or "") for text in texts]
+            hashes, positions = (np.concatenate([*(x[i] for x in kept), np.zeros(0, np.int64)]) for i in (0, 1))
+            offsets = np.cumsum([0, *(len(x[0]) for x in kept)])
+            return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(
+                [pa.array(hashes), pa.array(positions)], ["hash", "position"]))
 
         return selected(text)
 
