@@ -133,8 +133,10 @@ def repeated_spans(documents: DataFrame, length: int, gram: int) -> DataFrame:
         return pa.array(out, pa.list_(pa.struct([(n, pa.int64()) for n in ("place", "first", "head", "kinds")]
                                                 + [("bytes", pa.binary())])))
 
-    one_each = documents.join(edges, "text_key").select("text_key", F.explode(neighbourhoods("text", "edges")).alias("e"))
-    around = one_each.select("text_key", "e.*").checkpoint()
+    # Copies of a text are dropped before the shuffle that the join needs anyway.
+    one_each = documents.groupBy("text_key").agg(F.any_value("text").alias("text"))
+    around = (one_each.join(edges, "text_key").select("text_key", F.explode(neighbourhoods("text", "edges")).alias("e"))
+              .select("text_key", "e.*").checkpoint())
     few = (around.filter(F.col("kinds") <= KINDS_AT_ONCE).repartition("head").sortWithinPartitions("head")
            .mapInArrow(partial(_compare, length=length), _SPAN))
 

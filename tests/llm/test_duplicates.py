@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from downline.llm import repeats
@@ -46,6 +47,23 @@ def test_repeated_strings_equal_brute_force(spark, monkeypatch):
         assert found == expected
 
 
+def test_copies_of_a_text_are_compared_once(spark, monkeypatch):
+    pick = random.Random(8)
+    text = "".join(pick.choices("abcdefgh ", k=300))
+    near = text[:150] + "#" + text[151:]
+    frame = spark.createDataFrame([(1, text)] * 200 + [(2, near)], "text_key long, text string").repartition(4)
+
+    def each_row(batches, length):
+        for batch in batches:
+            n = batch.num_rows
+            yield pa.RecordBatch.from_arrays([batch["text_key"], pa.array([-1] * n, pa.int64()), batch["place"]],
+                                             ["text_key", "start", "end"])
+
+    monkeypatch.setattr(repeats, "_compare", each_row)
+    compared = [(r.text_key, r.end) for r in repeats.repeated_spans(frame, 24, 9).filter("start = -1").collect()]
+    assert {key for key, _ in compared} == {1, 2} and len(compared) == len(set(compared))
+
+
 def test_near_fingerprints_are_connected(spark):
     pick = random.Random(2)
     centres = [pick.getrandbits(64) for _ in range(40)] + [0]
