@@ -129,7 +129,7 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     both = with_next_document(documents, "doc_id", ["text"])
     size, changed = F.char_length("text"), F.floor(F.char_length("text") / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), size - changed), F.substring("next_text", F.lit(1), changed))
-    digits = lambda c: F.array_join(F.transform(c, lambda h: F.lpad(F.lower(F.hex(h)), 8, "0")), "")
+    digits = lambda c: F.lower(F.array_join(F.transform(c, lambda h: F.lpad(F.hex(h), 8, "0")), ""))
     return (both.select("doc_id", size.cast("long").alias("n_chars"), edited.alias("edited"), "text", "next_text")
             .select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
                     hashes(F.col("text")).alias("hashes"), hashes(F.col("next_text")).alias("next_hashes"),

@@ -24,8 +24,10 @@ _MIX = np.uint64(0xD6E8FEB86659FD93)
 
 @dataclass(frozen=True)
 class Winnowing:
-    gram: int = 16
-    window: int = 48
+    """The defaults find 19 shared characters in a row, so short texts match too."""
+
+    gram: int = 12
+    window: int = 8
 
     def select(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Kept 32-bit hashes and their positions, in order of position.

@@ -30,6 +30,15 @@ def test_shared_runs_share_an_entry():
     assert winnowing.select("a" * 14)[1].tolist() == [6, 7, 8, 9]
 
 
+def test_short_texts_match_after_an_edit():
+    pick, winnowing = random.Random(7), Winnowing()
+    word = lambda n: "".join(pick.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    for size in range(28, 96):
+        text = word(size)
+        own, edited = (set(winnowing.select(x)[0]) for x in (text, text[:size - size // 3] + word(size // 3)))
+        assert own & edited and own != edited
+
+
 def test_every_document_meets_the_next_smaller_key(spark):
     ids = random.Random(7).sample(range(10_000), 300)
     frame = spark.createDataFrame([(i, f"t{i}") for i in ids], "doc_id long, text string")
