@@ -7,6 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from downline.llm.alignment import align
+from downline.llm.centroids import cluster, first_centroids
+from downline.llm.counting import count_tokens
 from downline.llm.linededup import drop_repeated_lines
 from downline.llm.packing import cut_to_pieces, pack, token_ids
 from downline.llm.pieces import decode_pieces, encode_pieces
@@ -138,3 +141,35 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
                     digits("edited_hashes").alias("edited_fingerprint"),
                     likeness(F.col("hashes"), F.col("edited_hashes")).alias("near_edited"),
                     likeness(F.col("hashes"), F.col("next_hashes")).alias("near_next")))
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document, and which documents have more than 4096."""
+    tokens = count_tokens(F.col("text"), _tokenizer("piece_bpe_32k.model"))
+    return (_table(spark, tables_dir, "documents")
+            .select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), tokens.alias("n_tokens"))
+            .withColumn("over_limit", F.col("n_tokens") > 4096))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, weighed by the whole corpus."""
+    links = align(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.tiktoken"), _tokenizer("piece_bpe_32k.model"))
+    return links.documents()
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's cluster among 16, after three rounds from centroids chosen by hash."""
+    known = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    vectors = (_table(spark, tables_dir, "embeddings").filter((F.size("embedding") == 64) & known)
+               .select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)).alias("vector")))
+    order = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")).cast("binary"), 256)
+    placed, centroids = cluster(vectors, first_centroids(vectors, 16, order), rounds=3)
+    storage_root(spark)
+    placed = placed.select("vec_id", "cluster", "distance").checkpoint()
+    digests = F.array(*(F.sha2(F.lit(",".join(map(str, point))).cast("binary"), 256) for point in centroids.points))
+    # One row for each centroid at most.
+    inertia = placed.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = inertia.agg(F.sum("cluster_inertia")).first()[0]
+    return (placed.join(F.broadcast(inertia), "cluster")
+            .select("vec_id", "cluster", "distance", "cluster_inertia", F.lit(total).cast("long").alias("inertia"),
+                    F.get(digests.cast("array<string>"), F.col("cluster")).alias("centroid_sha256")))
