@@ -75,7 +75,8 @@ def linked(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
     Between two neighbouring ends of either side lies one token of each, and no pair has two such stretches.
     """
-    ends = np.union1d(a_ends, b_ends)
+    ends = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+    ends = ends[np.append(True, ends[1:] != ends[:-1])[:len(ends)]]
     return np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
 
 

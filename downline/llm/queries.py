@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import secrets
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +21,9 @@ from downline.llm.simhash import near_duplicates
 from downline.llm.surrogates import replace_personal_data
 from downline.llm.topk import top_k
 from downline.llm.toxicity import TOXIC_FROM, TOXICITY
-from downline.llm.winnowing import Winnowing, likeness, with_next_document
+from downline.llm.winnowing import Winnowing, compare_edited
 from downline.sources.storage import storage_root
 
-# Published corpora need a secret of their own here.
-SURROGATE_KEY = "surrogates"
 SEQUENCE_LENGTH = 1024
 END_ID = 2
 
@@ -36,6 +36,19 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@cache
+def _run_secret() -> str:
+    return secrets.token_hex(32)
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret behind surrogates: the setting ``spark.downline.surrogateKey``, or a new one for each run of Python.
+
+    Set it to get the same surrogates in later runs.
+    """
+    return spark.conf.get("spark.downline.surrogateKey", None) or _run_secret()
+
+
 def _held_out(parts: int, part: int):
     """Rows that are never learned from: one part of the hashed ids."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(False))
@@ -111,7 +124,7 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def documents_without_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with surrogates for its personal data."""
-    return replace_personal_data(_table(spark, tables_dir, "documents").select("doc_id", "text"), SURROGATE_KEY)
+    return replace_personal_data(_table(spark, tables_dir, "documents").select("doc_id", "text"), surrogate_key(spark))
 
 
 def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,23 +137,7 @@ def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) ->
 
 def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document and of a copy whose last third comes from its neighbour."""
-    # A row holds three whole texts here, so fewer rows than usual go to Python at once.
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
-    winnowing = Winnowing()
-    hashes = lambda text: winnowing.fingerprint(text)["hash"]
-    documents = _table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    both = with_next_document(documents, "doc_id", ["text"])
-    size, changed = F.char_length("text"), F.floor(F.char_length("text") / 3).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), size - changed), F.substring("next_text", F.lit(1), changed))
-    digits = lambda c: F.lower(F.array_join(F.transform(c, lambda h: F.lpad(F.hex(h), 8, "0")), ""))
-    return (both.select("doc_id", size.cast("long").alias("n_chars"), edited.alias("edited"), "text", "next_text")
-            .select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-                    hashes(F.col("text")).alias("hashes"), hashes(F.col("next_text")).alias("next_hashes"),
-                    hashes(F.col("edited")).alias("edited_hashes"))
-            .select("doc_id", "n_chars", "edited_sha256", digits("hashes").alias("fingerprint"),
-                    digits("edited_hashes").alias("edited_fingerprint"),
-                    likeness(F.col("hashes"), F.col("edited_hashes")).alias("near_edited"),
-                    likeness(F.col("hashes"), F.col("next_hashes")).alias("near_next")))
+    return compare_edited(_table(spark, tables_dir, "documents"), Winnowing())
 
 
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

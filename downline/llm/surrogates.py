@@ -4,6 +4,9 @@ Found are e-mail and IPv4 addresses, phone numbers, card and account numbers, lo
 hexadecimal secrets, and names after a title.  One entity has one surrogate in all
 documents, however its digits are grouped and whether or not it stands in capitals;
 two entities never share one, and no surrogate equals an entity of the corpus.
+
+A person named in full after a title is also found without the title in the same text, and
+a title with only the surname there means the same person.
 """
 
 from __future__ import annotations
@@ -14,10 +17,12 @@ from pyspark.sql import functions as F
 from downline.llm.hotkeys import join_counted
 from downline.sources.storage import storage_root
 
-_FEMALE = r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа"
-_MALE = r"Mr|Herr|Monsieur|Señor|Sr|Господин"
+_FEMALE = r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|Κυρία"
+_MALE = r"Mr|Herr|Monsieur|Señor|Sr|Господин|Κύριος"
 _TITLE = rf"(?:{_FEMALE}|{_MALE}|Dr|Prof)\.? "
-_EMAIL = r"[\p{L}\p{N}_%+-][\p{L}\p{N}._%+-]*@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}"
+# Each part begins at one place only and has a bound, so the search stays linear in long words.
+_EMAIL = (r"(?<![\p{L}\p{N}_%+-])[\p{L}\p{N}_%+-][\p{L}\p{N}._%+-]{0,254}+@[\p{L}\p{N}-]{1,63}+"
+          r"(?:\.[\p{L}\p{N}-]{1,63}+){0,126}\.\p{L}{2,63}")
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _ADDRESS = rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)"
 _PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)"
@@ -27,7 +32,7 @@ _PERSON = rf"(?<!\p{{L}}){_TITLE}\p{{Lu}}[\p{{L}}'’-]+(?: \p{{Lu}}[\p{{L}}'’
 ENTITY = "|".join([_EMAIL, _ADDRESS, _PHONE, _SECRET, _NUMBER, _PERSON])
 
 # Every entity has one of these, and most texts have none: a quick look spares them the search.
-_HINT = rf"[@0-9]|[MFHSDPГ](?<!\p{{L}}[MFHSDPГ])(?:{'|'.join(t[1:] for t in f'{_FEMALE}|{_MALE}|Dr|Prof'.split('|'))})\.? |[A-Fa-f]{{32}}"
+_HINT = rf"[@0-9]|[MFHSDPГΚ](?<!\p{{L}}[MFHSDPГΚ])(?:{'|'.join(t[1:] for t in f'{_FEMALE}|{_MALE}|Dr|Prof'.split('|'))})\.? |[A-Fa-f]{{32}}"
 
 # Given names and the syllables of surnames, by script.
 _NAMES = {
@@ -37,6 +42,9 @@ _NAMES = {
     "cyrillic": {"f": ["Анна", "Вера", "Елена", "Ирина", "Мария", "Нина", "Ольга", "Юлия"],
                  "m": ["Антон", "Борис", "Виктор", "Егор", "Иван", "Максим", "Олег", "Павел"],
                  "s": ["ба", "вер", "гор", "дан", "жил", "зан", "кел", "лин", "мар", "нов", "пер", "рас", "сол", "тан", "фан", "хал"]},
+    "greek": {"f": ["Άννα", "Ελένη", "Ειρήνη", "Ζωή", "Μαρία", "Νίκη", "Σοφία", "Χλόη"],
+              "m": ["Άγγελος", "Ανδρέας", "Γιάννης", "Ηλίας", "Μάρκος", "Νίκος", "Παύλος", "Πέτρος"],
+              "s": ["βα", "γορ", "δελ", "ζαν", "θαλ", "κεμ", "λιν", "μαρ", "νοβ", "περ", "ρασ", "σολ", "ταν", "φαν", "χαλ", "ψιν"]},
 }
 
 
@@ -49,7 +57,17 @@ def _kind(value: Column) -> Column:
 def _identity(kind: Column, value: Column) -> Column:
     """What two mentions of one entity have in common."""
     return (F.when(kind == "number", F.regexp_replace(value, "[^0-9]", ""))
-            .when(kind == "person", F.lower(F.regexp_replace(value, f"^{_TITLE}", ""))).otherwise(F.lower(value)))
+            .when(kind == "person", F.lower(_name(value))).otherwise(F.lower(value)))
+
+
+def _name(value: Column) -> Column:
+    return F.regexp_replace(value, f"^{_TITLE}", "")
+
+
+def _same_person(identity: Column, persons: Column) -> Column:
+    """The first full name among ``persons`` with the surname ``identity``, or ``identity`` itself."""
+    full = F.filter(persons, lambda name: F.substring_index(name, " ", -1) == identity)
+    return F.coalesce(F.get(full, F.lit(0)), identity)
 
 
 def _surrogate(key: str) -> tuple[Column, Column]:
@@ -81,7 +99,8 @@ def _surrogate(key: str) -> tuple[Column, Column]:
         surname = F.initcap(F.concat(pick(pool["s"], 1), pick(pool["s"], 2), pick(pool["s"], 3), more))
         return F.when(F.col("identity").contains(" "), F.concat_ws(" ", given, surname)).otherwise(surname)
 
-    person = F.when(F.col("identity").rlike(r"\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin"))
+    person = F.when(F.col("identity").rlike(r"\p{IsCyrillic}"), name("cyrillic")) \
+        .when(F.col("identity").rlike(r"\p{IsGreek}"), name("greek")).otherwise(name("latin"))
     return digest, (F.when(F.col("kind") == "email", email).when(F.col("kind") == "address", octets)
                     .when(F.col("kind") == "person", person).otherwise(scrambled(F.col("identity"))))
 
@@ -116,7 +135,8 @@ def _in_format(value: Column, kind: Column, surrogate: Column) -> Column:
         c.rlike("[0-9]"), F.substring(surrogate, digits(F.substring(value, F.lit(1), i + 1)), F.lit(1))).otherwise(c)), "")
     capitals = (F.upper(value) == value) & (F.lower(value) != value)
     return (F.when(kind == "number", grouped)
-            .when(kind == "person", F.concat(F.regexp_extract(value, f"^{_TITLE}", 0), surrogate))
+            .when(kind == "person", F.concat(F.regexp_extract(value, f"^{_TITLE}", 0), F.when(
+                _name(value).contains(" "), surrogate).otherwise(F.substring_index(surrogate, " ", -1))))
             .when(capitals, F.upper(surrogate)).otherwise(surrogate))
 
 
@@ -124,33 +144,44 @@ def replace_personal_data(documents: DataFrame, key: str, text: str = "text") ->
     """Replace every entity in ``text`` and add ``replaced``, the number of replacements.
 
     The same secret ``key`` gives the same surrogates in later runs, but for the rare
-    ones that had to change because another entity had them.  Null and clean texts stay
-    as they are.  A column ``replaced`` is overwritten.
+    ones that had to change because another entity had them.  Whoever knows the key can test
+    guesses, so it must stay secret.  Null and clean texts stay as they are.  Long texts and long words
+    take time in proportion to their length.  Mentions of a person without a title are replaced
+    but not counted.  A column ``replaced`` is overwritten.
     """
     storage_root(documents.sparkSession)
     columns = [c for c in documents.columns if c != "replaced"]
     found = F.regexp_extract_all(F.col(text), F.lit(ENTITY), F.lit(0))
     row = F.xxhash64(text), F.xxhash64(F.lit(1), F.col(text))
     hinted = F.coalesce(F.col(text).rlike(_HINT), F.lit(False))
-    mentions = (documents.filter(hinted).select(row[0].alias("r1"), row[1].alias("r2"), F.explode(F.array_distinct(found)).alias("value"))
+    persons = F.filter(F.transform("values", lambda v: F.when(_kind(v) == "person", F.lower(_name(v)))), lambda name: name.contains(" "))
+    own = _identity(F.col("kind"), F.col("value"))
+    mentions = (documents.filter(hinted).select(row[0].alias("r1"), row[1].alias("r2"), F.array_distinct(found).alias("values"))
+                .select("r1", "r2", persons.alias("persons"), F.explode("values").alias("value"))
                 .withColumn("kind", _kind(F.col("value")))
-                .withColumn("identity", _identity(F.col("kind"), F.col("value"))).checkpoint())
+                .withColumn("identity", F.when((F.col("kind") == "person") & ~own.contains(" "), _same_person(own, F.col("persons")))
+                            .otherwise(own)).drop("persons").checkpoint())
     gender = F.when(F.col("kind") == "person", F.when(F.col("value").rlike(f"^(?:{_FEMALE})\\.? "), "f")
                     .when(F.col("value").rlike(f"^(?:{_MALE})\\.? "), "m"))
     entities = (mentions.groupBy("kind", "identity").agg(F.min(gender).alias("gender"), F.count("*").alias("n")).checkpoint())
     known = assign_surrogates(entities, key)
-    # Documents of equal text have equal mentions, so each text's replacements are kept once.
+    # Documents of equal text have equal mentions, so each text's replacements are kept once, with its number of documents.
+    named = F.when((F.col("kind") == "person") & _name(F.col("value")).contains(" "), _name(F.col("value")))
     replacements = (join_counted(mentions, known, ["kind", "identity"], "n")
-                    .select("r1", "r2", F.struct("value", _in_format(F.col("value"), F.col("kind"), F.col("surrogate"))
-                                                 .alias("surrogate")).alias("pair"))
-                    .groupBy("r1", "r2").agg(F.map_from_entries(F.collect_set("pair")).alias("__by_value")))
+                    .select("r1", "r2", F.struct("value", _in_format(F.col("value"), F.col("kind"), F.col("surrogate")).alias("surrogate"))
+                            .alias("pair"), F.when(named.isNotNull(), F.struct(named.alias("name"), "surrogate")).alias("person"))
+                    .groupBy("r1", "r2").agg(F.collect_set("pair").alias("pairs"), F.collect_set("person").alias("__persons"),
+                                             F.count("*").alias("mentions"))
+                    .select("r1", "r2", F.map_from_entries("pairs").alias("__by_value"), "__persons",
+                            (F.col("mentions") / F.size("pairs")).alias("__rows")).checkpoint())
     rows = documents.select(*columns)
     touched = F.when(hinted, F.col(text).rlike(ENTITY)).otherwise(False)
     clean = rows.filter(~touched).withColumn("replaced", F.lit(0))
-    parts = F.split(F.col(text), ENTITY, -1)
-    changed = (rows.filter(touched).withColumns({"__r1": row[0], "__r2": row[1]})
-               .join(replacements, (F.col("__r1") == F.col("r1")) & (F.col("__r2") == F.col("r2")))
-               .withColumns({"__parts": parts, "__found": found})
+    # Between the entities stand names without a title.
+    whole_word = lambda name: F.concat(F.lit(r"(?<!\p{L})\Q"), name, F.lit(r"\E(?!\p{L})"))
+    rename = lambda part: F.aggregate("__persons", part, lambda done, p: F.regexp_replace(done, whole_word(p["name"]), p["surrogate"]))
+    changed = (join_counted(rows.filter(touched).withColumns({"r1": row[0], "r2": row[1]}), replacements, ["r1", "r2"], "__rows")
+               .withColumns({"__parts": F.transform(F.split(F.col(text), ENTITY, -1), rename), "__found": found})
                .withColumns({text: F.array_join(F.zip_with("__parts", "__found", lambda part, value: F.concat(
                    part, F.when(value.isNull(), "").otherwise(F.element_at("__by_value", value)))), ""),
                              "replaced": F.size("__found")})

@@ -7,8 +7,9 @@ consecutive hashes keeps its smallest, the rightmost of equals.  Two texts that
 
 from __future__ import annotations
 
+import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,11 +17,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
+# Compared texts that leave a task at once.
+ROWS_AT_ONCE = 500
+
 
 @dataclass(frozen=True)
 class Winnowing:
@@ -90,26 +95,67 @@ def rightmost_least(hashes: np.ndarray, window: int) -> np.ndarray:
     return np.unique(last - (keys & last)).astype(np.int64)
 
 
-def likeness(left: Column, right: Column) -> Column:
+def likeness(left: np.ndarray, right: np.ndarray) -> float:
     """Shared part of all distinct hashes of two fingerprints; two empty ones are alike."""
-    a, b = F.array_distinct(left), F.array_distinct(right)
-    both = F.size(F.array_intersect(a, b))
-    every = F.size(a) + F.size(b) - both
-    return F.when(every == 0, 1.0).otherwise(both / every)
+    left, right = np.unique(left), np.unique(right)
+    both = len(np.intersect1d(left, right, assume_unique=True))
+    every = len(left) + len(right) - both
+    return both / every if every else 1.0
+
+
+def written(hashes: np.ndarray) -> str:
+    """A fingerprint's hashes as text, eight hexadecimal digits each."""
+    return hashes.astype(">u4").tobytes().hex()
 
 
-def with_next_document(documents: DataFrame, key: str, columns: list[str], documents_per_task: int = 20_000) -> DataFrame:
+def compare_edited(documents: DataFrame, winnowing: Winnowing, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Fingerprints of every text and of an edited copy, whose last third comes from the next document.
+
+    Returns the key, ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint`` and the likeness of
+    the text's fingerprint to that of the copy (``near_edited``) and of the next document
+    (``near_next``).  The order is that of :func:`with_next_document`; a null text is empty.
+    """
+    names = ["n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+    kinds = ["long", "string", "string", "string", "double", "double"]
+    schema = f"`{key}` {documents.schema[key].dataType.simpleString()}, " + ", ".join(map(" ".join, zip(names, kinds)))
+
+    def compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        last = None, None
+        # Few rows at a time, as a fingerprint is about as long as its text.
+        for at in range(0, rows.num_rows, ROWS_AT_ONCE):
+            part, out = rows.slice(at, ROWS_AT_ONCE), []
+            for own, after in zip(part[text], part[f"next_{text}"]):
+                own, after = own.as_py() or "", after.as_py() or ""
+                changed = len(own) // 3
+                edited = own[:len(own) - changed] + after[:changed]
+                # The next document of one row is mostly the document of the following row.
+                hashes = last[1] if own == last[0] else winnowing.select(own)[0]
+                of_edited, of_next = winnowing.select(edited)[0], winnowing.select(after)[0]
+                last = after, of_next
+                out.append((len(own), hashlib.sha256(edited.encode()).hexdigest(), written(hashes), written(of_edited),
+                            likeness(hashes, of_edited), likeness(hashes, of_next)))
+            yield pa.RecordBatch.from_arrays([part[key].combine_chunks(), *(pa.array(x) for x in zip(*out))], [key, *names])
+
+    return with_next_document(documents.select(key, text), key, [text], then=compare, schema=schema)
+
+
+def with_next_document(documents: DataFrame, key: str, columns: list[str], documents_per_task: int = 20_000,
+                       then: Callable[[pa.Table], Iterator[pa.RecordBatch]] | None = None, schema: str | None = None) -> DataFrame:
     """Add ``next_<column>`` of the document with the next smaller ``key``; after the last comes the first.
 
     Documents are dealt out by ranges of ``key``; the first document of each range is
     also sent to the range before it, so each text moves once.  Null keys come last.
-    Documents with one key follow each other in the order of ``columns``.
+    Documents with one key follow each other in the order of ``columns``.  Columns called
+    ``next_<column>`` are replaced.  ``then`` may turn the rows into others of ``schema`` in the same task.
     """
+    documents = documents.drop(*(f"next_{c}" for c in columns))
     spark = documents.sparkSession
     keys = documents.select(F.col(key).cast("long").alias("key"))
+    fields = [*documents.schema.fields, *(T.StructField(f"next_{c}", documents.schema[c].dataType) for c in columns)]
+    schema = schema or T.StructType(fields)
     count = documents.count()
     if not count:
-        return documents.select("*", *(F.col(c).alias(f"next_{c}") for c in columns))
+        return spark.createDataFrame([], schema)
     ranges = math.ceil(count / documents_per_task)
     # One bound for each range of documents, far fewer than documents.
     shares = [i / ranges for i in range(1, ranges)]
@@ -129,7 +175,6 @@ def with_next_document(documents: DataFrame, key: str, columns: list[str], docum
              .groupBy("__range").agg(F.max("__key").alias("key")).orderBy("__range").collect())
     before = [(int(own["__range"]), heads[i - 1]["__range"], own["key"]) for i, own in enumerate(heads)]
     sent = spark.createDataFrame(before, "__range int, __to int, __head long")
-    schema = documents.schema
     copies = (keyed.join(F.broadcast(sent), "__range")
               .withColumn("__copy", F.col("__key").eqNullSafe(F.col("__head")))
               .withColumn("__at", F.explode(F.when(F.col("__copy"), F.array(
@@ -150,7 +195,6 @@ def with_next_document(documents: DataFrame, key: str, columns: list[str], docum
             own = pc.invert(now["__copy"])
             pairs = pa.table([*(now[c] for c in names), *(after[c] for c in columns)],
                              names=[*names, *(f"next_{c}" for c in columns)]).filter(own)
-            yield from pairs.combine_chunks().to_batches()
+            yield from then(pairs) if then else pairs.combine_chunks().to_batches()
 
-    fields = [*schema.fields, *(type(schema[c])(f"next_{c}", schema[c].dataType) for c in columns)]
-    return dealt.mapInArrow(follow, type(schema)(fields))
+    return dealt.mapInArrow(follow, schema)

@@ -1,7 +1,9 @@
+import hashlib
 import random
 
 from downline.llm.topk import top_k
-from downline.llm.winnowing import Winnowing, with_next_document
+from downline.llm import winnowing as winnowing_module
+from downline.llm.winnowing import Winnowing, compare_edited, with_next_document
 
 
 def test_top_k_equals_brute_force(spark):
@@ -47,3 +49,25 @@ def test_every_document_meets_the_next_smaller_key(spark):
     for size in (1000, 20):
         assert {r.doc_id: r.next_text for r in with_next_document(frame, "doc_id", ["text"], size).collect()} == expected
     assert with_next_document(frame.limit(0), "doc_id", ["text"]).count() == 0
+
+
+def test_edited_copies_equal_a_plain_comparison(spark, monkeypatch):
+    monkeypatch.setattr(winnowing_module, "ROWS_AT_ONCE", 3)
+    pick, winnowing = random.Random(8), Winnowing()
+    texts = [None, "", "a", "äöü 日本 🙂", "x" * 500, *("".join(pick.choice("abc d") for _ in range(pick.randint(2, 300))) for _ in range(30))]
+    texts += texts[-3:]
+    rows = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, next_text string")
+
+    def alike(a, b):
+        a, b = (set(winnowing.select(t)[0].tolist()) for t in (a, b))
+        return len(a & b) / len(a | b) if a | b else 1.0
+
+    expected = {}
+    for i, text in enumerate(texts):
+        own, after = text or "", texts[i - 1] or ""
+        third = len(own) // 3
+        edited = own[:len(own) - third] + after[:third]
+        prints = ["".join(f"{h:08x}" for h in winnowing.select(t)[0].tolist()) for t in (own, edited)]
+        expected[i] = (len(own), hashlib.sha256(edited.encode()).hexdigest(), *prints, alike(own, edited), alike(own, after))
+    assert {r[0]: tuple(r)[1:] for r in compare_edited(rows, winnowing).collect()} == expected
+    assert compare_edited(rows.limit(0), winnowing).count() == 0
