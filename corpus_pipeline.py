@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downline.llm.linededup import drop_repeated_lines
-from downline.llm.queries import SURROGATE_KEY, packed_pieces, toxicity_model
+from downline.llm.queries import packed_pieces, surrogate_key, toxicity_model
 from downline.llm.simhash import near_duplicates
 from downline.llm.surrogates import replace_personal_data
 from downline.llm.toxicity import TOXIC_FROM
@@ -47,7 +47,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in the place of personal data."""
-    return _like(replace_personal_data(docs, SURROGATE_KEY), docs)
+    return _like(replace_personal_data(docs, surrogate_key(spark)), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
