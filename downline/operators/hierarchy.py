@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from downline import schemas
 from downline.functions import GENERATION_CODES, generation_of_code
-from downline.operators.intervals import levels_of_intervals, nearest_by_rank, range_join, range_sums
+from downline.operators.intervals import levels_of_intervals, nearest_by_rank, range_join, range_sums, within_any
+from downline.operators.snapshots import snapshot_diff
 from downline.sources import storage_root
 
 
@@ -179,7 +180,7 @@ def _cut_flags(nodes: DataFrame, levels: int | None = None) -> DataFrame:
     return flagged.select("a_id", "d_id", F.coalesce(cut, F.lit(False)).alias("cut"))
 
 
-def family_pairs(nodes: DataFrame, levels: int | None = None) -> DataFrame:
+def family_pairs(nodes: DataFrame, levels: int | None = None, only: DataFrame | None = None) -> DataFrame:
     """Each member's family: its subtree, cut below every breakaway (see :func:`breakaway_roots`).
 
     The threshold is the ancestor's ``prev_level``, so a member cut from its
@@ -189,10 +190,12 @@ def family_pairs(nodes: DataFrame, levels: int | None = None) -> DataFrame:
     ``d`` in its family, so the subtree pairs are never built.  Nodes without a level
     keep their whole subtree.  A member may have several rows: it breaks away by any row that
     lies under any row of the ancestor, and takes along what lies under any of its own.
+    ``only`` limits the result to the children whose ``member_id`` it has.
     """
     levels = levels or tree_levels(nodes)
     single, several = _by_rows(nodes)
-    inner = _named(single, "d", "pos", "rank")
+    chosen = lambda rows, key: rows if only is None else rows.join(only.select(F.col("member_id").alias(key)), key, "left_semi")
+    inner = _named(chosen(single, "id"), "d", "pos", "rank")
     nearest = nearest_by_rank(_named(single, "a", "lo", "hi", "rank"), inner, key="a_id", lo="a_lo", hi="a_hi",
                               rank="a_rank", pos="d_pos", levels=levels)
     # A breakaway without an interval of its own is cut all the same.
@@ -203,9 +206,30 @@ def family_pairs(nodes: DataFrame, levels: int | None = None) -> DataFrame:
         family = (family.join(_cut_by_several(single, several, levels), ["a_id", "d_id"], "left_anti")
                   .unionByName(_families_of_several(single, several, levels))
                   .unionByName(_families_with_several(single, several, levels)))
+        family = chosen(family, "d_id")
     return family.where("a_id != d_id").select(F.col("a_id").alias("member_id"), F.col("d_id").alias("child_id"))
 
 
+def family_delta(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Family pairs that only one of two sets of nodes gives: ``change`` is 'added' or 'removed'.
+
+    A pair depends on the rows of the child and of everyone it lies under.  So families are
+    recomputed only for members that changed or lie in an interval of a member that did.
+    """
+    fields = ["member_id", "tree_lo", "tree_hi", "tree_pos", "prev_level"]
+    flag = lambda rows, n: rows.select(*fields, F.lit(n).alias("_side"))
+    both = flag(before, 1).unionByName(flag(after, 2))
+    storage_root(both.sparkSession)
+    changed = (both.groupBy(*fields).agg(F.min("_side").alias("_first"), F.max("_side").alias("_last"))
+               .where("_first = _last").select("member_id").distinct().checkpoint())
+    levels = tree_levels(both)
+    touched = within_any(both, both.join(changed, "member_id", "left_semi"), key="member_id", pos="tree_pos",
+                         lo="tree_lo", hi="tree_hi", levels=levels).unionByName(changed).distinct().checkpoint()
+    pairs = (family_pairs(before, levels, touched).withColumn("state", F.lit(2))
+             .unionByName(family_pairs(after, levels, touched).withColumn("state", F.lit(1))))
+    return snapshot_diff(pairs)
+
+
 def _cut_by_several(single: DataFrame, several: DataFrame, levels: int) -> DataFrame:
     """Pairs of single-row members that a breakaway with several rows parts."""
     breakaways = (_under(_named(single, "a", "lo", "hi", "rank"), _named(several, "d", "pos", "rank"), levels)
@@ -343,10 +367,12 @@ def downline_sales_rollup(members: DataFrame) -> DataFrame:
 
 
 def family_sales(nodes: DataFrame, levels: int | None = None) -> DataFrame:
-    """Per member with a family: its size and the members' total personal sales."""
-    fam = family_pairs(nodes, levels)
-    sales = nodes.select(F.col("member_id").alias("child_id"), "personal_sales")
-    return (fam.join(sales, "child_id", "left").groupBy("member_id")
+    """Per member with a family: its size and the members' total personal sales.
+
+    Of a member with several rows the highest sales count, once.
+    """
+    sales = nodes.groupBy(F.col("member_id").alias("child_id")).agg(F.max("personal_sales").alias("personal_sales"))
+    return (family_pairs(nodes, levels).join(sales, "child_id").groupBy("member_id")
             .agg(F.count("*").alias("family_size"),
                  _money(F.sum("personal_sales")).alias("family_sales")))
 

@@ -22,6 +22,8 @@ spread over ``salts`` sub-keys, and each cover block is replicated to all of the
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -128,9 +130,11 @@ def range_join(anc: DataFrame, desc: DataFrame, *, lo: str, hi: str, pos: str, l
 
 def range_sums(anc: DataFrame, desc: DataFrame, *, key: str, lo: str, hi: str, pos: str,
                values: dict[str, Column], levels: int,
-               band: tuple[str, str, int, int] | None = None) -> DataFrame:
+               band: tuple[str, str, int, int] | None = None, combine: Callable = F.sum) -> DataFrame:
     """Per ``anc[key]``, sums of ``values`` over the desc rows inside its interval.
 
+    ``combine`` may be another aggregate of which parts can be combined again, such as ``F.min``.
+
     ``values`` maps output names to summable desc expressions (use
     ``F.lit(1)`` for a count).  Desc rows are first aggregated per block, so
     the work does not depend on how many pairs the intervals contain.
@@ -141,10 +145,44 @@ def range_sums(anc: DataFrame, desc: DataFrame, *, key: str, lo: str, hi: str, p
     d = (_descendant_blocks(desc.select(pos, *([band[1]] if band else []),
                                         *[v.alias(n) for n, v in values.items()]),
                             F.col(pos), levels, 1, F.col(band[1]) if band else None)
-         .groupBy(*keys).agg(*[F.sum(n).alias(n) for n in values]))
+         .groupBy(*keys).agg(*[combine(n).alias(n) for n in values]))
     a = _ancestor_blocks(anc.select(key, lo, hi, *([band[0]] if band else [])),
                          F.col(lo), F.col(hi), levels, 1, band_anc).select(key, *keys)
-    return a.join(d, keys, "inner").groupBy(key).agg(*[F.sum(n).alias(n) for n in values])
+    return a.join(d, keys, "inner").groupBy(key).agg(*[combine(n).alias(n) for n in values])
+
+
+def enclosing(nodes: DataFrame, *, key: str, lo: str, hi: str, pos: str, levels: int, salts: int = 16) -> DataFrame:
+    """Per node whose position lies in another node's interval: the nearest such interval, and how many there are.
+
+    Returns ``key``, ``around`` (the other node's key) with ``around_lo`` and ``around_hi``, and ``depth``.
+    Nearest is the interval that starts last, then ends first, then has the smallest key.
+    Each block keeps its nearest two intervals (one may be the node's own) and the number of
+    all, so pairs of nodes are never built, however deep the intervals nest.  Keys must be unique.
+    """
+    covers = _ancestor_blocks(nodes.select(F.col(key).alias("_u"), F.col(lo).alias("_lo"), F.col(hi).alias("_hi")),
+                              F.col("_lo"), F.col("_hi"), levels, 1, None)
+    nearness = F.struct(F.col("_lo").alias("lo"), (-F.col("_hi")).alias("end"), (-F.col("_u")).alias("key"))
+    place = F.row_number().over(Window.partitionBy(_K, _B).orderBy(F.desc("_near")))
+    spread = F.when(_crowded(levels), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    blocks = (covers.select(_K, _B, nearness.alias("_near")).withColumn("_place", place).groupBy(_K, _B)
+              .agg(F.count("*").alias("_n"), F.max("_near").alias("_first"),
+                   F.max(F.when(F.col("_place") == 2, F.col("_near"))).alias("_second"))
+              .withColumn(_SALT, F.explode(spread)))
+    points = _descendant_blocks(nodes.select(F.col(key).alias("_p"), F.col(pos).alias("_pos"), F.col(pos).between(
+        F.col(lo), F.col(hi)).alias("_own")), F.col("_pos"), levels, salts, None)
+    own_first = F.col("_first.key") == -F.col("_p")
+    found = (blocks.join(points.hint("merge"), [_K, _B, _SALT]).groupBy("_p")
+             .agg(F.max(F.when(own_first, F.col("_second")).otherwise(F.col("_first"))).alias("_near"),
+                  (F.sum("_n") - F.max(F.coalesce(F.col("_own"), F.lit(False)).cast("int"))).alias("depth")))
+    return found.where("depth > 0").select(F.col("_p").alias(key), (-F.col("_near.key")).alias("around"),
+                                           F.col("_near.lo").alias("around_lo"), (-F.col("_near.end")).alias("around_hi"), "depth")
+
+
+def within_any(rows: DataFrame, spans: DataFrame, *, key: str, pos: str, lo: str, hi: str, levels: int) -> DataFrame:
+    """Distinct ``key`` of the ``rows`` whose position lies in at least one of the ``spans``."""
+    blocks = _ancestor_blocks(spans.select(lo, hi).distinct(), F.col(lo), F.col(hi), levels, 1, None).select(_K, _B).distinct()
+    return (_descendant_blocks(rows.select(key, pos), F.col(pos), levels, 1, None)
+            .join(blocks, [_K, _B], "left_semi").select(key).distinct())
 
 
 def _undominated(rows: DataFrame, by: list[str]) -> DataFrame:

@@ -127,23 +127,29 @@ def sponsor_lineage(members: DataFrame) -> DataFrame:
 def sponsor_downline_totals(members: DataFrame) -> DataFrame:
     """Per sponsor: members recruited directly or through its line, live ones, and direct ones.
 
-    Counted over members whose sponsor chain is free of cycles.  The sponsor
+    Members on a cycle are left out, and whoever they recruited starts a line of its own.  The sponsor
     forest is walked as an Euler tour (:func:`subtree_tour`), so subtree
     counts come out in ``O(members * log(members))`` work however deep the
     lines run.
     """
-    links = parent_links(members, "sponsor_id")
-    resolved, _ = resolve_chains(links)
-    forest = links.join(resolved.select("id"), "id", "left_semi")
     live = members.select(F.col("member_id").alias("id"),
                           F.coalesce((F.col("terminated") == 0).cast("long"), F.lit(0)).alias("live"))
-    tour = subtree_tour(forest.join(live, "id", "left"), weights=["live"])
-    direct = forest.where(F.col("parent").isNotNull()).groupBy(F.col("parent").alias("id")).agg(
+    links = _cut(parent_links(members, "sponsor_id").join(live, "id"))
+    tour = _cut(subtree_tour(links, weights=["live"]))
+    # Only members on or below a cycle are missing from the tour.
+    looped = _cut(links.join(tour, "id", "left_anti"))
+    if not looped.isEmpty():
+        cyclic = cycles_from_links(looped.select("id", "parent")).select(F.col("member_id").alias("on_cycle"))
+        links = links.join(cyclic, links["id"] == cyclic["on_cycle"], "left_anti").join(
+            cyclic, F.col("parent") == F.col("on_cycle"), "left").withColumn(
+            "parent", F.when(F.col("on_cycle").isNull(), F.col("parent"))).drop("on_cycle")
+        below = links.join(looped.select("id"), "id", "left_semi")
+        tour = tour.unionByName(subtree_tour(below, weights=["live"]))
+    direct = links.where(F.col("parent").isNotNull()).groupBy(F.col("parent").alias("id")).agg(
         F.count("*").alias("direct"))
-    out = tour.join(live, "id").join(direct, "id", "left").select(
-        F.col("id").alias("member_id"), (F.col("size") - 1).alias("total"),
-        (F.col("sum_live") - F.col("live")).alias("live"), F.coalesce(F.col("direct"), F.lit(0)).alias("direct"))
-    return out.where(F.col("total") > 0)
+    out = tour.where("size > 1").join(live, "id").join(direct, "id")
+    return out.select(F.col("id").alias("member_id"), (F.col("size") - 1).alias("total"),
+                      (F.col("sum_live") - F.col("live")).alias("live"), "direct")
 
 
 # Stands for the virtual root that makes the roots of a forest siblings of each other.
@@ -170,8 +176,8 @@ def _next_sibling(nodes: DataFrame) -> DataFrame:
 def subtree_tour(forest: DataFrame, weights: list[str] = ()) -> DataFrame:
     """Pre-order position, subtree size, depth and subtree weight sums of every node of a forest.
 
-    ``forest`` has ``id``, ``parent`` (NULL for a root; no cycles) and the
-    ``weights`` columns.  Each node is entered and left once in an Euler tour
+    ``forest`` has ``id``, ``parent`` (NULL for a root) and the ``weights`` columns.
+    Nodes on or below a cycle never reach the end of the tour and get no row.  Each node is entered and left once in an Euler tour
     of the forest; the tour is a linked list whose suffix sums (list ranking
     by pointer doubling, ``log2(2 * nodes)`` rounds of a join on unique keys)
     give, per node, ``pre`` (1-based pre-order number), ``size``, ``depth``
@@ -201,21 +207,21 @@ def subtree_tour(forest: DataFrame, weights: list[str] = ()) -> DataFrame:
         F.lit(0).cast("long").alias("s_down"), real.alias("s_up"),
         *[F.lit(0).cast("long").alias(f"s_{w}") for w in weights])
     sums = ["s_down", "s_up"] + [f"s_{w}" for w in weights]
-    state = _cut(down.unionByName(up))
-    done = state.where(F.col("nxt_node").isNull())
-    active = state.where(F.col("nxt_node").isNotNull())
-    # Every jump doubles, so ceil(log2(tour length)) rounds reach the end of the tour.
-    rounds = max(int(state.count()) - 1, 1).bit_length()
+    moved = _cut(down.unionByName(up))
+    # Every jump doubles, so ceil(log2(tour length)) rounds reach the end of the tour.  Each round
+    # writes only the places that moved; those at the end stay in the round that brought them there.
+    rounds = max(int(moved.count()) - 1, 1).bit_length()
+    done, active = moved.where(F.col("nxt_node").isNull()), moved.where(F.col("nxt_node").isNotNull())
     for _ in range(rounds):
-        target = state.select(F.col("node").alias("_n"), F.col("up").alias("_u"),
-                              F.col("nxt_node").alias("_nn"), F.col("nxt_up").alias("_nu"),
-                              *[F.col(c).alias(f"_{c}") for c in sums])
+        target = done.unionByName(active).select(
+            F.col("node").alias("_n"), F.col("up").alias("_u"), F.col("nxt_node").alias("_nn"), F.col("nxt_up").alias("_nu"),
+            *[F.col(c).alias(f"_{c}") for c in sums])
         step = active.join(target, (active["nxt_node"] == target["_n"]) & (active["nxt_up"] == target["_u"]))
-        advanced = step.select("node", "up", F.col("_nn").alias("nxt_node"), F.col("_nu").alias("nxt_up"),
-                               *[(F.col(c) + F.col(f"_{c}")).alias(c) for c in sums])
-        state = _cut(done.unionByName(advanced))
-        done = state.where(F.col("nxt_node").isNull())
-        active = state.where(F.col("nxt_node").isNotNull())
+        moved = _cut(step.select("node", "up", F.col("_nn").alias("nxt_node"), F.col("_nu").alias("nxt_up"),
+                                 *[(F.col(c) + F.col(f"_{c}")).alias(c) for c in sums]))
+        done = done.unionByName(moved.where(F.col("nxt_node").isNull()))
+        active = moved.where(F.col("nxt_node").isNotNull())
+    state = done
     total = state.where((F.col("node") == _FOREST) & ~F.col("up")).select("s_down").first()[0]
     d = state.where(~F.col("up") & (F.col("node") != _FOREST)).select(
         F.col("node").alias("id"), *[F.col(c).alias(f"d_{c}") for c in sums])
@@ -236,10 +242,7 @@ def nested_set_numbering(members: DataFrame) -> DataFrame:
     no materialised ancestor paths, however deep the chains.  Siblings, and
     roots, are visited in member-id order.
     """
-    links = parent_links(members, "upline_id")
-    resolved, _ = resolve_chains(links)
-    forest = links.join(resolved.select("id"), "id", "left_semi")
-    tour = subtree_tour(forest)
+    tour = subtree_tour(parent_links(members, "upline_id"))
     return tour.select(F.col("id").alias("member_id"), F.col("pre").cast("long").alias("tree_lo"),
                        (F.col("pre") + F.col("size") - 1).cast("long").alias("tree_hi"),
                        F.col("depth").alias("tree_depth"), F.col("size").cast("long").alias("size"))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from downline import schemas
+from downline.functions import GENERATION_CODES
 from downline.operators.intervals import levels_of_intervals, range_sums
 
 _MONEY = schemas.MEMBER_FIELDS[10][1]
@@ -83,3 +84,28 @@ def region_leader_summary(members: DataFrame, min_level: int = 2) -> DataFrame:
         F.count(F.when(F.col("level") >= min_level, 1)).alias("leaders"),
         F.count(F.when(F.col("personal_sales") != 0, 1)).alias("active"),
         F.coalesce(F.sum("personal_sales"), F.lit(0)).cast(_MONEY).alias("sales"))
+
+
+def leader_overview(performance: DataFrame, family: DataFrame, descendants: DataFrame, recruits: DataFrame,
+                    groups: DataFrame, payouts: DataFrame, period: int, min_level: int = 2) -> DataFrame:
+    """One row per current leader with its figures from all published tables and its generation payouts of ``period``.
+
+    Repeated pairs count once.  Each table is reduced to one row per leader before they meet.
+    """
+    def children(table: DataFrame, **counts: Column) -> DataFrame:
+        pairs = table.where("state = 1").select("member_id", "child_id", *[c.alias(n) for n, c in counts.items()]).distinct()
+        return pairs.groupBy("member_id").agg(*[F.count_if(n).alias(n) for n in counts])
+
+    every = F.col("child_id").isNotNull()
+    parts = [
+        children(family, family_size=every),
+        *(children(descendants.where(F.col("generation") == g), **{f"generation_{g}": every}) for g in (1, 2, 3)),
+        children(recruits, recruits=every), children(groups, group_size=every),
+    ]
+    paid = (payouts.where((F.col("period") == period) & F.col("code").isin(list(GENERATION_CODES)))
+            .groupBy(F.col("payee_id").alias("member_id")).agg(F.sum("amount").alias("payout")))
+    leaders = performance.where((F.col("state") == 1) & (F.col("level") >= min_level)).select("member_id").distinct()
+    for part in [*parts, paid]:
+        leaders = leaders.join(part, "member_id", "left")
+    return leaders.select("member_id", *[F.coalesce(c, F.lit(0)).alias(c) for part in parts for c in part.columns[1:]],
+                          F.coalesce("payout", F.lit(0)).cast("decimal(18,2)").alias("payout"))

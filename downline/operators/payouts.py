@@ -107,3 +107,40 @@ def payout_code_audit(payouts: DataFrame) -> DataFrame:
     return payouts.groupBy("code").agg(F.count("*").alias("rows")).select(
         "code", "rows", generation_of_code("code").alias("generation"),
         generation_of_code(clean_code()).alias("near_generation"))
+
+
+def payout_runs(calendar: DataFrame) -> DataFrame:
+    """``(run_period, run_day)``: each period's payout run is at 00:00 UTC of that day, in days since 1970.
+
+    Of periods with one run day only the first has it.
+    """
+    day = F.unix_date(F.date_add("end_date", F.col("process_gap_days") + 1))
+    return calendar.groupBy(day.alias("run_day")).agg(F.min("period").alias("run_period"))
+
+
+def lines_by_run(payouts: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Payout lines without repeats and NULL amounts, with the first run after they were posted (NULL: none yet)."""
+    runs = payout_runs(calendar)
+    # The calendar is small: one row for each day that a run collects.
+    earlier = F.lag("run_day").over(Window.orderBy("run_day"))
+    days = small_side(runs.withColumn("_from", F.coalesce(earlier, F.col("run_day") - 1)).select(
+        "run_day", "run_period", F.explode(F.sequence(F.col("_from"), F.col("run_day") - 1)).alias("_day")))
+    first = runs.agg(F.min("run_day")).first()[0]
+    posted = F.floor(F.unix_micros("posted_at") / F.lit(86_400_000_000)).cast("int")
+    lines = payouts_dedup(payouts.drop("concept")).where(F.col("amount").isNotNull())
+    return lines.withColumn("_day", F.greatest(posted, F.lit(first) - 1)).join(days, "_day", "left").drop("_day")
+
+
+def payee_statements(lines: DataFrame) -> DataFrame:
+    """Per payout run and payee: lines, what the run's own period earned, corrections to others, and the balance.
+
+    ``lines`` come from :func:`lines_by_run`.  A payee has one row for each run at most, so the balance
+    is summed over few rows, however many lines one payee has.
+    """
+    own = F.coalesce(F.col("period") == F.col("run_period"), F.lit(False))
+    total = lambda c: F.coalesce(F.sum(F.when(c, F.col("amount"))), F.lit(0)).cast("decimal(18,2)")
+    sums = lines.where(F.col("run_period").isNotNull()).groupBy("run_day", "run_period", "payee_id").agg(
+        F.count("*").alias("lines"), total(own).alias("earned"), total(~own).alias("corrections"))
+    so_far = Window.partitionBy("payee_id").orderBy("run_day").rowsBetween(Window.unboundedPreceding, 0)
+    return sums.select("run_period", "payee_id", "lines", "earned", "corrections",
+                       F.sum(F.col("earned") + F.col("corrections")).over(so_far).cast("decimal(18,2)").alias("balance"))

@@ -11,17 +11,23 @@ holds the run date, the last period is the one before it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downline import schemas
 from downline.operators import calendar as cal
-from downline.operators import activity, cohorts, hierarchy, membership, metrics, quality, sketches, snapshots
+from downline.operators import (
+    activity, cohorts, hierarchy, history, membership, metrics, quality, sketches, snapshots, uplines,
+)
 from downline.operators import links as chains
 from downline.operators import payouts as pay
 from downline.plans import jobs
 from downline.streaming import jobs as streams
-from downline.sources import new_version_path, read_table, require_unique_key, storage_root, table_path, write_table
+from downline.sources import (
+    PublishedTables, new_version_path, read_table, require_unique_key, storage_root, table_path, write_table,
+)
 
 # Business date the named queries run as of, unless a caller passes another.
 DEFAULT_RUN_DATE = "2023-12-20"
@@ -184,7 +190,7 @@ def downline_sales_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def family_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    return hierarchy.family_sales(_nodes(spark, base_dir), levels=_levels(spark, base_dir))
+    return hierarchy.family_sales(hierarchy.select_state(table(spark, base_dir, "performance")))
 
 
 def region_leader_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -530,3 +536,79 @@ def group_period_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def signup_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohorts.signup_retention(table(spark, base_dir, "members"), table(spark, base_dir, "sales_history"),
                                     table(spark, base_dir, "calendar"))
+
+
+# --- placement history ------------------------------------------------------------
+
+def placement_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.placement_spans(table(spark, base_dir, "placement_changes"))
+
+
+def family_as_of(spark: SparkSession, base_dir: str, period: int = 202213) -> DataFrame:
+    """The family pairs at the end of ``period``, written as a table of their own."""
+    until = history.end_of_period(table(spark, base_dir, "calendar"), period)
+    pairs = history.family_as_of(table(spark, base_dir, "placement_changes"), until)
+    return write_table(pairs, new_version_path(storage_root(spark), f"family_{period}"))
+
+
+def placement_history_refresh(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_RUN_DATE,
+                              published: PublishedTables | None = None) -> DataFrame:
+    """Bring the placement history up to the member master; returns the appended changes.
+
+    The newest history in ``published`` is continued, so running it again appends nothing.
+    """
+    published = published or PublishedTables(spark, new_version_path(storage_root(spark), "network"))
+    stored = table(spark, base_dir, "placement_changes")
+    if published.has("placement_changes"):
+        stored = published.newest("placement_changes").select(*stored.columns)
+    run_time = dt.datetime.combine(dt.date.fromisoformat(run_date), dt.time(), dt.timezone.utc)
+    new = history.missing_changes(table(spark, base_dir, "members"), stored, run_time)
+    published.publish(stored.unionByName(new), "placement_changes")
+    return new
+
+
+def placement_state_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    return streams.run_placement_state(spark, table_path(base_dir, "placement_changes"),
+                                       _stream_dir(spark, "placement_state", work_dir))
+
+
+# --- uplines, family changes and overviews ------------------------------------------
+
+def live_tree(spark: SparkSession, base_dir: str) -> DataFrame:
+    return uplines.live_tree(table(spark, base_dir, "members"))
+
+
+def common_upline(spark: SparkSession, base_dir: str) -> DataFrame:
+    members = table(spark, base_dir, "members")
+    return uplines.common_upline(uplines.related_pairs(table(spark, base_dir, "payouts"), members), members)
+
+
+def family_delta(spark: SparkSession, base_dir: str) -> DataFrame:
+    snapshot = table(spark, base_dir, "performance")
+    return hierarchy.family_delta(hierarchy.select_state(snapshot, 2), hierarchy.select_state(snapshot, 1))
+
+
+def refresh_after_rebuild(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_RUN_DATE,
+                          published: PublishedTables | None = None) -> DataFrame:
+    """Rebuild all tables, refresh what was just published, and return the newest recruits, groups and descendants."""
+    current, last = periods(spark, base_dir, run_date)
+    published = published or PublishedTables(spark, new_version_path(storage_root(spark), "network"))
+    names = ["members", "sales_history", "payouts", *schemas.SNAPSHOT_KEYS]
+    tables = {name: table(spark, base_dir, name) for name in names}
+    jobs.rebuild_all(tables, last, lambda name, build: published.publish(build(), name, ["state"]))
+    jobs.refresh_published(published, tables["members"], current)
+    return jobs.newest_pairs(published)
+
+
+def payee_statements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Statements by payout run, written as a table; lines that are on no run yet go to a side table."""
+    lines = pay.lines_by_run(table(spark, base_dir, "payouts"), table(spark, base_dir, "calendar"))
+    root = storage_root(spark)
+    write_table(lines.where("run_period is null").drop("run_period", "run_day"), new_version_path(root, "payouts_on_no_run"))
+    return write_table(pay.payee_statements(lines), new_version_path(root, "payee_statements"), partition_by=["run_period"])
+
+
+def leader_overview(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    _, last = periods(spark, base_dir, run_date)
+    published = ["performance", "family", "descendants", "recruits", "group_members", "payouts"]
+    return metrics.leader_overview(*(table(spark, base_dir, name) for name in published), last)

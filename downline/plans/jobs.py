@@ -9,14 +9,16 @@ version intact and can simply run again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from downline import schemas
 from downline.operators import hierarchy, membership, metrics, snapshots
-from downline.sources import new_version_path, path_exists, write_table
+from downline.sources import PublishedTables, new_version_path, path_exists, write_table
 
 
 def next_performance(target: DataFrame, members: DataFrame, root_id: int = 1) -> DataFrame:
@@ -97,16 +99,17 @@ def nightly(tables: dict[str, DataFrame], run_dir: str, last_period: int,
     ``read_back(path, name)`` reads a finished table (needed to reuse one).
     """
     spark = tables["members"].sparkSession
-    out: dict[str, DataFrame] = {}
 
     def step(name, build):
         path = f"{run_dir.rstrip('/')}/{name}"
-        if path_exists(spark, path):
-            out[name] = read_back(path, name)
-        else:
-            out[name] = write_table(build(), path, partition_by=["state"])
-        return out[name]
+        return read_back(path, name) if path_exists(spark, path) else write_table(build(), path, partition_by=["state"])
 
+    return rebuild_all(tables, last_period, step)
+
+
+def rebuild_all(tables: dict[str, DataFrame], last_period: int,
+                step: Callable[[str, Callable[[], DataFrame]], DataFrame]) -> dict[str, DataFrame]:
+    """The five rebuilds in dependency order.  ``step(name, build)`` writes a table and returns it read back."""
     perf = step("performance", lambda: next_performance(tables["performance"], tables["members"]))
     # The other four only read the written performance table (or nothing new), so their jobs are
     # submitted together and share the cluster.
@@ -117,9 +120,34 @@ def nightly(tables: dict[str, DataFrame], run_dir: str, last_period: int,
         "group_members": lambda: next_groups(tables["group_members"], tables["sales_history"]),
     }
     with ThreadPoolExecutor(max_workers=len(later)) as pool:
-        for future in [pool.submit(step, name, build) for name, build in later.items()]:
-            future.result()
-    return {name: out[name] for name in ["performance", *later]}
+        written = {name: pool.submit(step, name, build) for name, build in later.items()}
+        return {"performance": perf, **{name: future.result() for name, future in written.items()}}
+
+
+def refresh_published(published: PublishedTables, members: DataFrame, period: int) -> None:
+    """Add new sign-ups to the newest published recruits, groups and descendants, as new versions.
+
+    Doing it again adds nothing.  Versions that this run published before are removed.
+    """
+    steps = {
+        "recruits": lambda target: next_recruits_refresh(target, members),
+        "group_members": lambda target: next_groups_refresh(target, members, period),
+        "descendants": lambda target: next_descendants_refresh(target, members, period),
+    }
+    for name, refresh in steps.items():
+        published.publish(refresh(published.newest(name)), name, ["state"])
+        published.remove_superseded(name)
+
+
+def newest_pairs(published: PublishedTables) -> DataFrame:
+    """All rows of the newest recruits, groups and descendants; columns that a table lacks are NULL."""
+    parts = []
+    for name in ("recruits", "group_members", "descendants"):
+        rows = published.newest(name)
+        attribute = lambda c, kind: (F.col(c) if c in rows.columns else F.lit(None)).cast(kind).alias(c)
+        parts.append(rows.select(F.lit(name).alias("table_name"), "member_id", "child_id", attribute("prev_level", "int"),
+                                 attribute("upline_id", "long"), attribute("generation", "int"), F.col("state").cast("int")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def table_state_rows(tables: dict[str, DataFrame]) -> DataFrame:

@@ -1,12 +1,9 @@
 WITH RECURSIVE p AS (SELECT m.member_id AS id, k.member_id AS parent FROM members m
           LEFT JOIN members k ON k.member_id = m.sponsor_id),
-walk AS (
-  SELECT id AS start, parent AS cur, CAST([] AS BIGINT[]) AS path FROM p
-  UNION ALL
-  SELECT w.start, p.parent, list_append(w.path, w.cur) FROM walk w JOIN p ON p.id = w.cur
-  WHERE NOT list_contains(w.path, w.cur) AND w.cur <> w.start),
-done AS (SELECT start, path FROM walk WHERE cur IS NULL),
-x AS (SELECT d.start, u.s, u.i FROM done d, unnest(d.path) WITH ORDINALITY AS u(s, i))
-SELECT x.s AS member_id, count(*) AS total, count(*) FILTER (WHERE m.terminated = 0) AS live,
-  count(*) FILTER (WHERE x.i = 1) AS direct
-FROM x JOIN members m ON m.member_id = x.start GROUP BY x.s
+above AS (SELECT id, parent AS up FROM p WHERE parent IS NOT NULL
+          UNION SELECT a.id, p.parent FROM above a JOIN p ON p.id = a.up WHERE p.parent IS NOT NULL),
+looped AS (SELECT id FROM above WHERE id = up),
+x AS (SELECT * FROM above WHERE id NOT IN (SELECT id FROM looped) AND up NOT IN (SELECT id FROM looped))
+SELECT x.up AS member_id, count(*) AS total, count(*) FILTER (WHERE m.terminated = 0) AS live,
+  count(*) FILTER (WHERE m.sponsor_id = x.up) AS direct
+FROM x JOIN members m ON m.member_id = x.id GROUP BY x.up

@@ -35,6 +35,8 @@ GROUP_MEMBERS = FAMILY
 RECRUITS = _struct([("member_id", _L), ("child_id", _L), ("prev_level", _I),
                     ("upline_id", _L), ("state", _I)])
 DESCENDANTS = _struct([("member_id", _L), ("child_id", _L), ("generation", _I), ("state", _I)])
+PLACEMENT_CHANGES = _struct([("change_id", _L), ("member_id", _L), ("upline_id", _L), ("paid_level", _I),
+                             ("terminated", _I), ("changed_at", T.TimestampType())])
 
 TABLES = {
     "members": MEMBERS,
@@ -46,6 +48,7 @@ TABLES = {
     "group_members": GROUP_MEMBERS,
     "recruits": RECRUITS,
     "descendants": DESCENDANTS,
+    "placement_changes": PLACEMENT_CHANGES,
 }
 
 # Snapshot tables and the columns that identify one of their rows.

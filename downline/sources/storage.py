@@ -34,8 +34,9 @@ def storage_root(spark: SparkSession) -> str:
 
 
 def new_version_path(root: str, table: str) -> str:
-    """A location no earlier run has used: ``root/table/v-<time>-<random>``."""
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    """A location no earlier run has used: ``root/table/v-<time>-<random>``, later ones sorting last."""
+    seconds, rest = divmod(time.time_ns(), 10**9)
+    stamp = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime(seconds))}{rest:09d}"
     return f"{root.rstrip('/')}/{table}/v-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
@@ -77,12 +78,16 @@ def write_table(df: DataFrame, path: str, *, partition_by: list[str] | None = No
 
 
 def versions(spark: SparkSession, root: str, table: str) -> list[str]:
-    """Paths of the complete versions of ``table`` under ``root``, oldest first."""
+    """Paths of the complete versions of ``table`` under ``root``, oldest first.
+
+    A version is complete once it has the marker that Spark writes after the last of its files.
+    """
     fs, folder = _fs(spark, f"{root.rstrip('/')}/{table}")
     if not fs.exists(folder):
         return []
     found = [status.getPath() for status in fs.listStatus(folder)]
-    return [path.toString() for path in sorted(found, key=lambda p: p.getName()) if path.getName().startswith("v-")]
+    complete = lambda path: path.getName().startswith("v-") and path_exists(spark, f"{path.toString()}/_SUCCESS")
+    return [path.toString() for path in sorted(found, key=lambda p: p.getName()) if complete(path)]
 
 
 def read_newest(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -91,3 +96,36 @@ def read_newest(spark: SparkSession, root: str, table: str) -> DataFrame:
     if not paths:
         raise FileNotFoundError(f"no version of {table} in {root}")
     return spark.read.parquet(paths[-1])
+
+
+class PublishedTables:
+    """Tables under one folder, of which readers always get the newest complete version.
+
+    Only versions that this object published itself are ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self._own: dict[str, list[str]] = {}
+
+    def has(self, table: str) -> bool:
+        return bool(versions(self.spark, self.root, table))
+
+    def newest(self, table: str) -> DataFrame:
+        return read_newest(self.spark, self.root, table)
+
+    def publish(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
+        """Write ``df`` as the newest version of ``table`` and return it read back."""
+        path = new_version_path(self.root, table)
+        written = write_table(df, path, partition_by=partition_by)
+        self._own.setdefault(table, []).append(path)
+        return written
+
+    def remove_superseded(self, table: str) -> None:
+        """Remove this object's versions of ``table`` that a newer complete one has replaced."""
+        newest = versions(self.spark, self.root, table)[-1].rpartition("/")[2]
+        replaced = [path for path in self._own.get(table, []) if path.rpartition("/")[2] < newest]
+        for path in replaced:
+            fs, folder = _fs(self.spark, path)
+            fs.delete(folder, True)
+            self._own[table].remove(path)

@@ -6,7 +6,8 @@ batch id with overwrite semantics, so a batch replayed after a stop replaces
 its own earlier attempt instead of adding to it; the streaming checkpoint
 records which batches are done.  State that must outlive a batch (rows seen,
 pairs added) lives in those output tables on shared storage, read back with
-partition pruning, rather than in unbounded in-memory streaming state.
+partition pruning, rather than in unbounded in-memory streaming state.  Only
+the latest placement of each member is kept in streaming state: one row for each member.
 
 Each ``run_*`` function drains what is available (``availableNow``) and
 returns the job's result as a batch DataFrame; running it again with the
@@ -26,6 +27,7 @@ from downline.functions import null_safe_equal
 from downline.operators import membership
 from downline.operators.activity import payout_cutoff
 from downline.operators.calendar import small_side
+from downline.operators.history import latest_changes
 from downline.sources.storage import _fs, path_exists
 
 _REPEAT_KEY = ["period", "code", "payee_id", "source_id", "amount"]
@@ -43,8 +45,9 @@ def stream_source(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
-def _drain(stream: DataFrame, work_dir: str, handle: Callable[[DataFrame, int], None]) -> None:
-    query = (stream.writeStream.foreachBatch(handle)
+def _drain(stream: DataFrame, work_dir: str, handle: Callable[[DataFrame, int], None],
+           output: str = "append") -> None:
+    query = (stream.writeStream.outputMode(output).foreachBatch(handle)
              .option("checkpointLocation", f"{work_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -246,3 +249,19 @@ def run_active_members(spark: SparkSession, source: str, work_dir: str, late_day
             .select("period", F.coalesce("members", F.lit(0)).alias("members"),
                     F.coalesce("groups", F.lit(0)).alias("groups"),
                     F.col("rows").cast("long").alias("rows"), F.col("late").cast("long").alias("late")))
+
+
+def run_placement_state(spark: SparkSession, source: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Each member's latest change by ``changed_at``, however late it arrives.
+
+    The streaming state holds one row for each member, so a batch reads no earlier ones; it writes
+    the members that it brought a change for.  After a stop both go on from the checkpoint.
+    """
+    changes = stream_source(spark, source, schemas.PLACEMENT_CHANGES, files_per_batch)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _write_part(batch, work_dir, "state", batch_id)
+
+    _drain(latest_changes(changes), work_dir, handle, output="update")
+    return latest_changes(_read_parts(spark, work_dir, "state", schemas.PLACEMENT_CHANGES).drop("batch_id")).select(
+        "member_id", "upline_id", "paid_level", "terminated", "changed_at", "change_id")

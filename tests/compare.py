@@ -8,7 +8,7 @@ import math
 from collections import Counter
 
 _TABLES = ["members", "calendar", "sales_history", "payouts", "performance", "family",
-           "descendants", "recruits", "group_members"]
+           "descendants", "recruits", "group_members", "placement_changes"]
 
 
 def _norm(v):
