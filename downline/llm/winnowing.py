@@ -23,9 +23,12 @@ from pyspark.sql.functions import arrow_udf
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
-# Compared texts that leave a task at once.
+# Neighbouring texts that a task copies at once.
 ROWS_AT_ONCE = 500
 
+# Beyond so many tasks each gets more documents.
+MOST_TASKS = 100_000
+
 
 @dataclass(frozen=True)
 class Winnowing:
@@ -120,26 +123,25 @@ def compare_edited(documents: DataFrame, winnowing: Winnowing, key: str = "doc_i
     schema = f"`{key}` {documents.schema[key].dataType.simpleString()}, " + ", ".join(map(" ".join, zip(names, kinds)))
 
     def compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        last = None, None
-        # Few rows at a time, as a fingerprint is about as long as its text.
-        for at in range(0, rows.num_rows, ROWS_AT_ONCE):
-            part, out = rows.slice(at, ROWS_AT_ONCE), []
-            for own, after in zip(part[text], part[f"next_{text}"]):
-                own, after = own.as_py() or "", after.as_py() or ""
-                changed = len(own) // 3
-                edited = own[:len(own) - changed] + after[:changed]
-                # The next document of one row is mostly the document of the following row.
-                hashes = last[1] if own == last[0] else winnowing.select(own)[0]
-                of_edited, of_next = winnowing.select(edited)[0], winnowing.select(after)[0]
-                last = after, of_next
-                out.append((len(own), hashlib.sha256(edited.encode()).hexdigest(), written(hashes), written(of_edited),
-                            likeness(hashes, of_edited), likeness(hashes, of_next)))
-            yield pa.RecordBatch.from_arrays([part[key].combine_chunks(), *(pa.array(x) for x in zip(*out))], [key, *names])
+        if not rows.num_rows:
+            return
+        last, out = (None, None), []
+        for own, after in zip(rows[text], rows[f"next_{text}"]):
+            own, after = own.as_py() or "", after.as_py() or ""
+            changed = len(own) // 3
+            edited = own[:len(own) - changed] + after[:changed]
+            # The next document of one row is mostly the document of the following row.
+            hashes = last[1] if own == last[0] else winnowing.select(own)[0]
+            of_edited, of_next = winnowing.select(edited)[0], winnowing.select(after)[0]
+            last = after, of_next
+            out.append((len(own), hashlib.sha256(edited.encode()).hexdigest(), written(hashes), written(of_edited),
+                        likeness(hashes, of_edited), likeness(hashes, of_next)))
+        yield pa.RecordBatch.from_arrays([rows[key].combine_chunks(), *(pa.array(x) for x in zip(*out))], [key, *names])
 
     return with_next_document(documents.select(key, text), key, [text], then=compare, schema=schema)
 
 
-def with_next_document(documents: DataFrame, key: str, columns: list[str], documents_per_task: int = 20_000,
+def with_next_document(documents: DataFrame, key: str, columns: list[str], documents_per_task: int = 4_000,
                        then: Callable[[pa.Table], Iterator[pa.RecordBatch]] | None = None, schema: str | None = None) -> DataFrame:
     """Add ``next_<column>`` of the document with the next smaller ``key``; after the last comes the first.
 
@@ -156,7 +158,7 @@ def with_next_document(documents: DataFrame, key: str, columns: list[str], docum
     count = documents.count()
     if not count:
         return spark.createDataFrame([], schema)
-    ranges = math.ceil(count / documents_per_task)
+    ranges = min(math.ceil(count / documents_per_task), MOST_TASKS)
     # One bound for each range of documents, far fewer than documents.
     shares = [i / ranges for i in range(1, ranges)]
     found = keys.agg(F.percentile_approx("key", shares, 10 * ranges + 10_000)).first()[0] if shares else None
@@ -192,9 +194,10 @@ def with_next_document(documents: DataFrame, key: str, columns: list[str], docum
             rows = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
             held = rows.slice(rows.num_rows - 1)
             now, after = rows.slice(0, rows.num_rows - 1), rows.slice(1)
-            own = pc.invert(now["__copy"])
-            pairs = pa.table([*(now[c] for c in names), *(after[c] for c in columns)],
-                             names=[*names, *(f"next_{c}" for c in columns)]).filter(own)
-            yield from then(pairs) if then else pairs.combine_chunks().to_batches()
+            for at in range(0, now.num_rows, ROWS_AT_ONCE):
+                own, following = now.slice(at, ROWS_AT_ONCE), after.slice(at, ROWS_AT_ONCE)
+                pairs = pa.table([*(own[c] for c in names), *(following[c] for c in columns)],
+                                 names=[*names, *(f"next_{c}" for c in columns)]).filter(pc.invert(own["__copy"]))
+                yield from then(pairs) if then else pairs.combine_chunks().to_batches()
 
     return dealt.mapInArrow(follow, schema)
