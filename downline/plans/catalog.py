@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from downline import schemas
 from downline.operators import calendar as cal
 from downline.operators import (
-    activity, cohorts, hierarchy, history, membership, metrics, quality, sketches, snapshots, uplines,
+    activity, breakaways, cohorts, hierarchy, history, membership, metrics, quality, sketches, snapshots, uplines,
 )
 from downline.operators import links as chains
 from downline.operators import payouts as pay
@@ -612,3 +612,11 @@ def leader_overview(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_
     _, last = periods(spark, base_dir, run_date)
     published = ["performance", "family", "descendants", "recruits", "group_members", "payouts"]
     return metrics.leader_overview(*(table(spark, base_dir, name) for name in published), last)
+
+
+def family_breakaway_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outermost breakaways of every member, now (state 1) and in the retired snapshot (state 2)."""
+    snapshot = table(spark, base_dir, "performance")
+    now, before = (breakaways.family_breakaways(hierarchy.select_state(snapshot, state)).select(
+        F.lit(state).alias("state"), "*") for state in (1, 2))
+    return now.unionByName(before)
