@@ -3,7 +3,8 @@
 A text is read as UTF-8 bytes.  A token is a longest run of word bytes (letters,
 digits, anything outside ASCII) or of punctuation; ASCII capitals count as small
 letters.  Tokens hash to 64 bits, n-grams and skip-grams mix the hashes of their
-tokens, and the top bits choose the bucket.
+tokens, and the top bits choose the bucket.  Beginnings of words can count too, so
+that inflected and compound forms share what is learned about their stem.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ _LOWER[0x41:0x5B] += 0x20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _REPEAT = np.uint64(0xA24BAED4963EE407)
+_STEM = np.uint64(0x9FB21C651E98DF25)
 
 # Texts are hashed in slices of about this many bytes, which bounds memory.
 SLICE_BYTES = 2_000_000
@@ -35,10 +37,12 @@ class NgramSpace:
     """Which token groups count, and how many buckets they share.
 
     ``gaps`` lists the distances of the token pairs: 1 is a bigram, 2 and more are skip-grams.
+    ``stem``, unless 0, adds the first so many bytes of each longer token as a feature.
     """
 
     bits: int = 18
     gaps: tuple[int, ...] = (1,)
+    stem: int = 0
 
     @property
     def size(self) -> int:
@@ -60,8 +64,8 @@ def _mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and row of each token; ``offsets`` start at 0 and end at the length of ``data``."""
+def _tokens(data: np.ndarray, offsets: np.ndarray, stem: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and row of each token, then of each stem; ``offsets`` start at 0 and end at the length of ``data``."""
     kind = _KIND[data]
     cut = np.ones(len(data), bool)
     cut[1:] = kind[1:] != kind[:-1]
@@ -71,10 +75,15 @@ def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     place = np.arange(len(data)) - np.repeat(starts, lengths)
     powers = np.full(int(lengths.max()), _BASE)
     powers[0] = 1
-    hashes = np.add.reduceat(_LOWER[data] * np.cumprod(powers)[place], starts)
+    terms = _LOWER[data] * np.cumprod(powers)[place]
     real = kind[starts] != _SPACE
     rows = np.searchsorted(offsets, starts[real], side="right") - 1
-    return _mix(hashes[real]), rows
+    hashes = _mix(np.add.reduceat(terms, starts)[real])
+    if not stem:
+        return hashes, rows, hashes[:0], rows[:0]
+    terms[place >= stem] = 0
+    longer = lengths[real] > stem
+    return hashes, rows, _mix(np.add.reduceat(terms, starts)[real][longer] + _STEM), rows[longer]
 
 
 def sparse_rows(texts: pa.Array, space: NgramSpace) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -92,8 +101,8 @@ def sparse_rows(texts: pa.Array, space: NgramSpace) -> Iterator[tuple[int, np.nd
         data = flat[own[0]:own[-1]]
         keys = np.zeros(0, np.uint64)
         if len(data):
-            hashes, rows = _tokens(data, own - own[0])
-            parts = [(hashes, rows)]
+            hashes, rows, *stems = _tokens(data, own - own[0], space.stem)
+            parts = [(hashes, rows), stems]
             for gap in space.gaps:
                 left, right = hashes[:-gap], hashes[gap:]
                 pair = _mix(left * _BASE + right * _MIX + np.uint64(gap))

@@ -92,12 +92,14 @@ class OpenSequences:
         return sequence, self.capacity - gap
 
 
-def pack(pieces: DataFrame, capacity: int, pieces_per_task: int = 200_000, length: str = "length") -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, pieces_per_task: int = 200_000, length: str = "length",
+         ties: tuple[str, ...] = ()) -> DataFrame:
     """Add ``sequence_id`` and ``offset``: where each piece lies in sequences of ``capacity``.
 
     Offsets are gapless from 0.  Lengths must lie between 1 and ``capacity``.
     Tasks of about ``pieces_per_task`` pieces leave only their last few sequences
-    unfilled.  Columns called ``sequence_id`` or ``offset`` are replaced.
+    unfilled.  ``ties`` orders pieces of equal length; if it tells all pieces apart, a task that
+    runs again places each where it was before.  Columns called ``sequence_id`` or ``offset`` are replaced.
     """
     tasks = max(1, math.ceil(pieces.count() / pieces_per_task))
 
@@ -108,7 +110,7 @@ def pack(pieces: DataFrame, capacity: int, pieces_per_task: int = 200_000, lengt
             placed = np.array([state.place(n) for n in lengths.to_pylist()], np.int64).reshape(-1, 2)
             yield pa.StructArray.from_arrays([pa.array(placed[:, 0]), pa.array(placed[:, 1])], ["sequence", "offset"])
 
-    return (pieces.repartition(tasks).sortWithinPartitions(F.col(length).desc())
+    return (pieces.repartition(tasks).sortWithinPartitions(F.col(length).desc(), *ties)
             .withColumn("__place", places(F.col(length)))
             .withColumns({"sequence_id": F.shiftleft(F.spark_partition_id().cast("long"), 40) + F.col("__place.sequence"),
                           "offset": F.col("__place.offset")})

@@ -83,7 +83,7 @@ def packed_pieces(documents: DataFrame) -> DataFrame:
     # Only the places move between tasks, not the ids.
     storage_root(documents.sparkSession)
     pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")).checkpoint()
-    return pack(pieces, SEQUENCE_LENGTH)
+    return pack(pieces, SEQUENCE_LENGTH, ties=("doc_id", "piece"))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
