@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from downline.operators.hierarchy import family_pairs
-from downline.operators.links import parent_links, subtree_tour
+from downline.operators.links import levels_between, parent_links, subtree_tour
+from downline.operators.payouts import generation_lines, generation_status
 from downline.sources import storage_root
 
 _STATE = ["upline_id", "paid_level", "terminated"]
@@ -39,12 +40,16 @@ def placement_spans(changes: DataFrame) -> DataFrame:
                          F.lead("changed_at").over(by_time).alias("valid_to"))
 
 
+def _day_after(day: dt.date) -> dt.datetime:
+    return dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+
+
 def end_of_period(calendar: DataFrame, period: int) -> dt.datetime:
     """00:00 UTC of the day after ``period`` ends."""
     row = calendar.where(F.col("period") == period).select("end_date").first()
     if row is None:
         raise ValueError(f"period {period} is not in the calendar")
-    return dt.datetime.combine(row["end_date"] + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    return _day_after(row["end_date"])
 
 
 def family_as_of(changes: DataFrame, until: dt.datetime, root_id: int = 1) -> DataFrame:
@@ -65,6 +70,35 @@ def family_as_of(changes: DataFrame, until: dt.datetime, root_id: int = 1) -> Da
     return family_pairs(nodes.checkpoint())
 
 
+def payout_history_audit(payouts: DataFrame, changes: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per generation payout: the levels from source up to payee when its period closed, against those paid.
+
+    The trees of all periods are followed at once.  A member of one period is a node
+    ``member_id * periods + number of the period``; ids too large for that stop the job.
+    """
+    lines = generation_lines(payouts).select("line_id", "period", "payee_id", "source_id", "generation")
+    # One row for each period that was paid.
+    closed = calendar.join(lines.select("period").distinct(), "period", "left_semi").select("period", "end_date").collect()
+    if not closed:
+        return lines.limit(0).select("line_id", "generation", F.lit(None).cast("int").alias("levels"), F.lit("").alias("status"))
+    ends = F.array(*[F.struct(F.lit(i).cast("long").alias("number"), F.lit(_day_after(row["end_date"])).alias("at"))
+                     for i, row in enumerate(closed)])
+    numbers = F.create_map(*[F.lit(x) for i, row in enumerate(closed) for x in (row["period"], i)])
+    node = lambda member, number: F.col(member) * len(closed) + number
+
+    held = F.filter(ends, lambda end: (end["at"] > F.col("valid_from")) & (F.col("valid_to").isNull() | (end["at"] <= F.col("valid_to"))))
+    states = (placement_spans(changes).select("member_id", "upline_id", F.explode(held["number"]).alias("_number"))
+              .select(node("member_id", F.col("_number")).alias("member_id"),
+                      F.when(F.col("upline_id") != 0, node("upline_id", F.col("_number"))).alias("upline_id")))
+    storage_root(changes.sparkSession)
+    links = parent_links(states.checkpoint(), "upline_id").checkpoint()
+    lines = (lines.withColumn("_number", numbers[F.col("period")]).where("_number is not null")
+             .withColumns({"from_id": node("source_id", F.col("_number")), "to_id": node("payee_id", F.col("_number"))}))
+    levels = levels_between(lines.select("from_id", "to_id").distinct(), links)
+    return lines.join(levels, ["from_id", "to_id"], "left").select(
+        "line_id", "generation", "levels", generation_status(F.col("levels")).alias("status"))
+
+
 def number_rows(rows: DataFrame, column: str, first: int | Column) -> DataFrame:
     """Add ``column``: ``first``, ``first + 1``, ... in no particular order, without bringing the rows together.
 

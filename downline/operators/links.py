@@ -67,7 +67,8 @@ def resolve_chains(links: DataFrame, with_path: bool = False) -> tuple[DataFrame
         active = step.where(F.col("_top").isNull()).select(
             "id", F.col("_ptr").alias("ptr"), F.col("_dist").alias("dist"),
             *([F.col("_path").alias("path")] if with_path else []))
-        resolved = _cut(resolved.unionByName(done))
+        # Each round's rows stay where that round wrote them.
+        resolved = resolved.unionByName(done)
         left = active.count()
         if left == remaining:
             break
@@ -102,6 +103,46 @@ def cycles_from_links(links: DataFrame) -> DataFrame:
                                            F.col("mn").alias("cycle_id"), "length")
 
 
+def levels_between(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``levels`` to ``pairs``: the fewest ``parent`` links from ``from_id`` up to ``to_id``.
+
+    0 if both are the same node; NULL if no links lead there or a node is unknown.  Every loop is opened at one
+    of its nodes, which leaves a forest.  There the difference in height tells how far up ``to_id``
+    would have to be, and the jump to that height is put together from jumps of 1, 2, 4, ... links.
+    So the joins grow with the logarithm of the deepest chain, not with its length.
+    """
+    heights, looped = resolve_chains(links)
+    rings = pairs.sparkSession.createDataFrame([], "member_id long, cycle_id long, length int")
+    if not looped.isEmpty():
+        around = _cut(links.join(looped.select("id"), "id", "left_semi"))
+        rings = _cut(cycles_from_links(around))
+        gates = rings.where("member_id = cycle_id").select(F.col("member_id").alias("id"), F.lit(True).alias("_gate"))
+        opened = around.join(gates, "id", "left").select("id", F.when(F.col("_gate").isNull(), F.col("parent")).alias("parent"))
+        heights = heights.unionByName(resolve_chains(opened)[0])
+        links = links.join(looped.select("id"), "id", "left_anti").unionByName(opened)
+    end = lambda name: heights.select(F.col("id").alias(f"{name}_id"), F.col("top").alias(f"_{name}_top"),
+                                      F.col("hops").alias(f"_{name}_hops"))
+    ring = rings.select(F.col("member_id").alias("to_id"), F.col("length").alias("_length"))
+    one_tree = F.col("_from_top") == F.col("_to_top")
+    gap = F.col("_from_hops") - F.col("_to_hops")
+    walks = _cut(pairs.join(end("from"), "from_id", "left").join(end("to"), "to_id", "left").join(ring, "to_id", "left")
+                 .select(*pairs.columns, F.when(one_tree, gap).alias("_gap"), (gap + F.col("_length")).alias("_round"),
+                         F.when(one_tree & (gap >= 0), F.col("from_id")).alias("_at")))
+    farthest = walks.agg(F.max("_gap")).first()[0] or 0
+    jumps = links.where("parent is not null")
+    for k in range(max(farthest, 0).bit_length()):
+        moves = F.col("_at").isNotNull() & (F.col("_gap").bitwiseAND(F.lit(1 << k)) != 0)
+        moved = (walks.where(moves).join(jumps.select(F.col("id").alias("_at"), F.col("parent").alias("_up")), "_at")
+                 .withColumn("_at", F.col("_up")).drop("_up"))
+        walks = _cut(moved.unionByName(walks.where(~moves)))
+        if farthest >> (k + 1):
+            further = jumps.select(F.col("id").alias("parent"), F.col("parent").alias("_up"))
+            jumps = _cut(jumps.join(further, "parent").select("id", F.col("_up").alias("parent")))
+    # Whoever is on the loop above but not on the way to its opening is reached by going around.
+    levels = F.when(F.col("_at") == F.col("to_id"), F.col("_gap")).when(F.col("_gap").isNotNull(), F.col("_round"))
+    return walks.select(*pairs.columns, levels.cast("int").alias("levels"))
+
+
 def upline_cycles(members: DataFrame) -> DataFrame:
     """Members on a cycle of placement parents, with the cycle's smallest member and length."""
     return cycles_from_links(parent_links(members, "upline_id"))

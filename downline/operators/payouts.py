@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from downline.functions import GENERATION_CODES, KNOWN_CODES, generation_of_code, strip_whitespace
@@ -64,6 +64,12 @@ def generation_payout_totals(payouts: DataFrame) -> DataFrame:
         F.countDistinct("source_id").alias("sources"))
 
 
+def generation_status(levels: Column) -> Column:
+    """How the levels between payee and source compare with the generation that was paid."""
+    return (F.when(levels.isNull(), "not_above").when(levels == F.col("generation"), "match")
+            .when(levels > F.col("generation"), "deeper").otherwise("shallower"))
+
+
 def payout_generation_reconcile(payouts: DataFrame, members: DataFrame) -> DataFrame:
     """Per generation line: the depth gap from payee to source when the source lies below the payee."""
     placed = members.where(F.col("tree_hi") > 0)
@@ -75,9 +81,7 @@ def payout_generation_reconcile(payouts: DataFrame, members: DataFrame) -> DataF
     joined = lines.join(payee, "payee_id", "left").join(source, "source_id", "left")
     inside = F.col("_s_pos").between(F.col("_p_lo"), F.col("_p_hi"))
     gap = F.when(inside, F.col("_s_depth") - F.col("_p_depth")).cast("int")
-    status = (F.when(gap.isNull(), "not_above").when(gap == F.col("generation"), "match")
-              .when(gap > F.col("generation"), "deeper").otherwise("shallower"))
-    return joined.select("line_id", "generation", gap.alias("gap"), status.alias("status"))
+    return joined.select("line_id", "generation", gap.alias("gap"), generation_status(gap).alias("status"))
 
 
 def payouts_without_pair(payouts: DataFrame, descendants: DataFrame, period: int) -> DataFrame:

@@ -551,6 +551,10 @@ def family_as_of(spark: SparkSession, base_dir: str, period: int = 202213) -> Da
     return write_table(pairs, new_version_path(storage_root(spark), f"family_{period}"))
 
 
+def payout_history_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.payout_history_audit(*[table(spark, base_dir, name) for name in ("payouts", "placement_changes", "calendar")])
+
+
 def placement_history_refresh(spark: SparkSession, base_dir: str, run_date: str = DEFAULT_RUN_DATE,
                               published: PublishedTables | None = None) -> DataFrame:
     """Bring the placement history up to the member master; returns the appended changes.

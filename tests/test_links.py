@@ -80,3 +80,28 @@ def test_subtree_tour_matches_a_recursive_walk(spark):
         got = {r.id: (r.pre, r.size, r.depth, r.sum_w)
                for r in links.subtree_tour(forest, weights=["w"]).collect()}
         assert got == _preorder(parents, weight)
+
+
+def test_levels_between_equal_a_walk_up_the_links(spark):
+    import random
+    rng = random.Random(9)
+    # A chain of 40, loops of several lengths with members below them, and random parents, some unknown.
+    parents = {i: i - 1 if i > 1 else None for i in range(1, 41)}
+    parents |= {50: 50, 51: 50, 60: 61, 61: 62, 62: 63, 63: 60, 64: 62, 65: 64, 66: 61}
+    parents |= {i: rng.choice([None, *range(100, 140)]) for i in range(100, 140)}
+    known = [*parents, 999]
+    pairs = sorted({(rng.choice(known), rng.choice(known)) for _ in range(1500)} | {(i, j) for i in range(60, 67) for j in range(60, 67)}
+                   | {(40, 1), (40, 3), (1, 40), (50, 50), (51, 50), (999, 999)})
+
+    def walk(start, goal):
+        steps, seen = 0, set()
+        while start in parents and start not in seen:
+            if start == goal:
+                return steps
+            seen.add(start)
+            start, steps = parents[start], steps + 1
+        return None
+
+    found = links.levels_between(spark.createDataFrame(pairs, "from_id long, to_id long"),
+                                 spark.createDataFrame(list(parents.items()), "id long, parent long"))
+    assert {(r.from_id, r.to_id): r.levels for r in found.collect()} == {pair: walk(*pair) for pair in pairs}
