@@ -1,6 +1,7 @@
 """Toxicity scores: logistic regression on hashed words, word pairs and skip-grams.
 
-Beginnings of words count too: few labels show every form of a word.  The strong L1 term leaves a few hundred weights, small enough to send to every task.
+Beginnings of words count too: few labels show every form of a word.  The
+strong L1 term leaves a few hundred weights, small enough to send to every task.
 """
 
 from downline.llm.classifier import TextClassifier
