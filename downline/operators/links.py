@@ -13,6 +13,7 @@ executor recompute only the last round.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,8 +29,20 @@ def parent_links(members: DataFrame, pointer: str) -> DataFrame:
 
 
 def _cut(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` with its true size.
+
+    A plain checkpoint keeps the planner's estimate, which a join takes for the product of its sides.  Over many
+    rounds that number alone grows to many megabytes.  The rows are kept on disk while they are written, so they
+    are counted and not computed again.  Later joins shuffle them: a broadcast join would keep all partitions of a
+    union, which would double with every round.
+    """
     storage_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.DISK_ONLY)
+    try:
+        kept.count()
+        return kept.checkpoint(eager=True).hint("merge")
+    finally:
+        kept.unpersist()
 
 
 def resolve_chains(links: DataFrame, with_path: bool = False) -> tuple[DataFrame, DataFrame]:

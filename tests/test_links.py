@@ -105,3 +105,11 @@ def test_levels_between_equal_a_walk_up_the_links(spark):
     found = links.levels_between(spark.createDataFrame(pairs, "from_id long, to_id long"),
                                  spark.createDataFrame(list(parents.items()), "id long, parent long"))
     assert {(r.from_id, r.to_id): r.levels for r in found.collect()} == {pair: walk(*pair) for pair in pairs}
+
+
+def test_size_estimates_do_not_grow_with_the_rounds(spark, capsys):
+    chain = spark.range(1, 60).selectExpr("id", "nullif(id - 1, 0) as parent")
+    links.subtree_tour(chain).explain("cost")
+    plan = capsys.readouterr().out
+    # If every join counted as the product of its sides, sizes would have a thousand digits.
+    assert "sizeInBytes=" in plan and "E+" not in plan
