@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -40,6 +41,15 @@ def test_past_families_follow_the_links_of_their_time(spark):
     assert family(1) == []
 
 
+def test_past_families_keep_size_estimates_small(spark, capsys):
+    line = spark.range(1, 60).selectExpr("id as change_id", "id as member_id", "id - 1 as upline_id", "60 - int(id) as paid_level",
+                                         "0 as terminated", "timestamp'2023-01-01 00:00:00' as changed_at")
+    pairs = history.family_as_of(line, _at(9))
+    assert pairs.count() == 58 * 57 // 2
+    pairs.explain("cost")
+    assert all(int(digits) < 100 for digits in re.findall(r"E\+(\d+)", capsys.readouterr().out))
+
+
 def test_spans_join_equal_neighbours(spark):
     spans = history.placement_spans(_changes(spark, ROWS)).where("member_id in (3, 4)").collect()
     naive = lambda t: t and t.replace(tzinfo=None)
