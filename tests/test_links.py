@@ -1,5 +1,7 @@
 """Pointer-chain operators: cycles, paths and renumbering."""
 
+import re
+
 import numpy as np
 
 from downline.operators import links
@@ -113,3 +115,11 @@ def test_size_estimates_do_not_grow_with_the_rounds(spark, capsys):
     plan = capsys.readouterr().out
     # If every join counted as the product of its sides, sizes would have a thousand digits.
     assert "sizeInBytes=" in plan and "E+" not in plan
+
+
+def test_sponsor_totals_keep_size_estimates_small(spark, capsys):
+    line = spark.range(1, 60).selectExpr("id as member_id", "id - 1 as sponsor_id", "0 as terminated")
+    totals = links.sponsor_downline_totals(line)
+    assert totals.where("member_id = 1").first()["total"] == 58
+    totals.explain("cost")
+    assert all(int(digits) < 100 for digits in re.findall(r"E\+(\d+)", capsys.readouterr().out))
