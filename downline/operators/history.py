@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from downline.operators.hierarchy import family_pairs
-from downline.operators.links import levels_between, parent_links, subtree_tour
+from downline.operators.links import levels_over_time, parent_links, subtree_tour
 from downline.operators.payouts import generation_lines, generation_status
 from downline.sources import storage_root
 
@@ -27,16 +27,16 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return changes.groupBy("member_id").agg(last.alias("_last")).select("member_id", *[f"_last.{c}" for c in columns])
 
 
-def placement_spans(changes: DataFrame) -> DataFrame:
-    """Periods without a change per member, from ``valid_from`` up to but not including ``valid_to``.
+def placement_spans(changes: DataFrame, state: list[str] = _STATE) -> DataFrame:
+    """Periods without a change of ``state`` per member, from ``valid_from`` up to but not including ``valid_to``.
 
     Neighbouring spans differ; ``valid_to`` is NULL for a member's last one.
     """
-    counted = changes.groupBy("member_id", "changed_at").agg(F.max_by(F.struct(*_STATE), "change_id").alias("_state"))
+    counted = changes.groupBy("member_id", "changed_at").agg(F.max_by(F.struct(*state), "change_id").alias("_state"))
     by_time = Window.partitionBy("member_id").orderBy("changed_at")
     before = F.lag("_state").over(by_time)
     begins = counted.withColumn("_new", before.isNull() | ~F.col("_state").eqNullSafe(before)).where("_new")
-    return begins.select("member_id", *[f"_state.{c}" for c in _STATE], F.col("changed_at").alias("valid_from"),
+    return begins.select("member_id", *[f"_state.{c}" for c in state], F.col("changed_at").alias("valid_from"),
                          F.lead("changed_at").over(by_time).alias("valid_to"))
 
 
@@ -70,33 +70,43 @@ def family_as_of(changes: DataFrame, until: dt.datetime, root_id: int = 1) -> Da
     return family_pairs(nodes.checkpoint())
 
 
+def _upline_spans(changes: DataFrame, ends: list[dt.datetime]) -> DataFrame:
+    """``(id, parent, first, last)``: each member's upline at the moments ``ends[first]`` to ``ends[last]``, NULL for none."""
+    moments = F.array(*[F.lit(end) for end in ends])
+    passed = lambda time: F.size(F.filter(moments, lambda end: end <= F.col(time)))
+    spans = placement_spans(changes, ["upline_id"]).select(
+        "member_id", F.when(F.col("upline_id") != 0, F.col("upline_id")).alias("upline_id"), passed("valid_from").alias("first"),
+        (F.when(F.col("valid_to").isNull(), len(ends)).otherwise(passed("valid_to")) - 1).alias("last")).where("first <= last")
+    storage_root(changes.sparkSession)
+    spans = spans.checkpoint()
+    # An upline that comes into being later is none until then.
+    since = spans.groupBy(F.col("member_id").alias("upline_id")).agg(F.min("first").alias("_since"))
+    known = F.coalesce("_since", F.lit(len(ends)))
+    part = lambda parent, first, last: F.struct(parent.cast("long").alias("parent"), first.alias("first"), last.alias("last"))
+    parts = F.array(part(F.lit(None), F.col("first"), F.least(F.col("last"), known - 1)),
+                    part(F.col("upline_id"), F.greatest(F.col("first"), known), F.col("last")))
+    return (spans.join(since, "upline_id", "left").select(F.col("member_id").alias("id"), F.explode(parts).alias("_part"))
+            .select("id", "_part.*").where("first <= last"))
+
+
 def payout_history_audit(payouts: DataFrame, changes: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per generation payout: the levels from source up to payee when its period closed, against those paid.
 
-    The trees of all periods are followed at once.  A member of one period is a node
-    ``member_id * periods + number of the period``; ids too large for that stop the job.
+    The trees of all periods are followed at once (:func:`downline.operators.links.levels_over_time`).
     """
     lines = generation_lines(payouts).select("line_id", "period", "payee_id", "source_id", "generation")
     # One row for each period that was paid.
-    closed = calendar.join(lines.select("period").distinct(), "period", "left_semi").select("period", "end_date").collect()
+    closed = (calendar.join(lines.select("period").distinct(), "period", "left_semi").select("period", "end_date")
+              .orderBy("end_date").collect())
     if not closed:
         return lines.limit(0).select("line_id", "generation", F.lit(None).cast("int").alias("levels"), F.lit("").alias("status"))
-    ends = F.array(*[F.struct(F.lit(i).cast("long").alias("number"), F.lit(_day_after(row["end_date"])).alias("at"))
-                     for i, row in enumerate(closed)])
     numbers = F.create_map(*[F.lit(x) for i, row in enumerate(closed) for x in (row["period"], i)])
-    node = lambda member, number: F.col(member) * len(closed) + number
-
-    held = F.filter(ends, lambda end: (end["at"] > F.col("valid_from")) & (F.col("valid_to").isNull() | (end["at"] <= F.col("valid_to"))))
-    states = (placement_spans(changes).select("member_id", "upline_id", F.explode(held["number"]).alias("_number"))
-              .select(node("member_id", F.col("_number")).alias("member_id"),
-                      F.when(F.col("upline_id") != 0, node("upline_id", F.col("_number"))).alias("upline_id")))
-    storage_root(changes.sparkSession)
-    links = parent_links(states.checkpoint(), "upline_id").checkpoint()
-    lines = (lines.withColumn("_number", numbers[F.col("period")]).where("_number is not null")
-             .withColumns({"from_id": node("source_id", F.col("_number")), "to_id": node("payee_id", F.col("_number"))}))
-    levels = levels_between(lines.select("from_id", "to_id").distinct(), links)
-    return lines.join(levels, ["from_id", "to_id"], "left").select(
-        "line_id", "generation", "levels", generation_status(F.col("levels")).alias("status"))
+    spans = _upline_spans(changes, [_day_after(row["end_date"]) for row in closed]).checkpoint()
+    lines = lines.select("line_id", "generation", F.col("source_id").alias("from_id"), F.col("payee_id").alias("to_id"),
+                         numbers[F.col("period")].alias("moment")).where("moment is not null")
+    levels = levels_over_time(lines.select("from_id", "to_id", "moment").distinct(), spans, len(closed))
+    return lines.join(levels, ["from_id", "to_id", "moment"], "left").select(
+        "line_id", "generation", F.col("levels").cast("int").alias("levels"), generation_status(F.col("levels")).alias("status"))
 
 
 def number_rows(rows: DataFrame, column: str, first: int | Column) -> DataFrame:

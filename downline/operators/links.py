@@ -156,6 +156,63 @@ def levels_between(pairs: DataFrame, links: DataFrame) -> DataFrame:
     return walks.select(*pairs.columns, levels.cast("int").alias("levels"))
 
 
+def levels_over_time(pairs: DataFrame, spans: DataFrame, moments: int) -> DataFrame:
+    """Add ``levels`` to ``pairs`` that have some: the fewest links from ``from_id`` up to ``to_id`` at ``moment``.
+
+    ``spans`` has ``id, parent, first, last``: the ``parent`` of ``id`` (NULL: none) at the moments ``first`` to ``last``,
+    of 0 to ``moments - 1``.  A chain is followed once for all moments at which it is the same, so the
+    work grows with the changes of links and hardly with the number of moments.  Only loops are followed at each moment apart.
+    """
+    at = lambda moment, row: F.col(moment).between(F.col(f"{row}first"), F.col(f"{row}last"))
+    heights = _cut(spans.where("parent is null").select("id", F.col("id").alias("top"), F.lit(0).alias("hops"), "first", "last"))
+    active = _cut(spans.where("parent is not null").select("id", F.col("parent").alias("ptr"), "first", "last"))
+    # jumps[k] leads 2^k links up from everyone who has so many above.
+    jumps, resolved = [active], True
+    while resolved and not active.isEmpty():
+        ends = heights.select(F.col("id").alias("ptr"), "top", "hops", F.lit(None).cast("long").alias("next"), F.col("first").alias("_first"),
+                              F.col("last").alias("_last")).unionByName(
+            active.select(F.col("id").alias("ptr"), F.lit(None).cast("long").alias("top"), F.lit(1 << (len(jumps) - 1)).alias("hops"),
+                          F.col("ptr").alias("next"), F.col("first").alias("_first"), F.col("last").alias("_last")))
+        step = _cut(active.join(ends, "ptr").where("first <= _last and _first <= last").select(
+            "id", "top", (F.col("hops") + (1 << (len(jumps) - 1))).alias("hops"), "next",
+            F.greatest("first", "_first").alias("first"), F.least("last", "_last").alias("last")))
+        done = step.where("top is not null").drop("next")
+        resolved = not done.isEmpty()
+        heights = heights.unionByName(done)
+        active = step.where("top is null").select("id", F.col("next").alias("ptr"), "first", "last")
+        jumps.append(active)
+
+    end = lambda name: heights.select(F.col("id").alias(f"{name}_id"), F.col("top").alias(f"{name}_top"), F.col("hops").alias(f"{name}_hops"),
+                                      F.col("first").alias(f"{name}_first"), F.col("last").alias(f"{name}_last"))
+    walks = _cut(pairs.join(end("from"), "from_id").where(at("moment", "from_")).join(end("to"), "to_id").where(at("moment", "to_"))
+                 .where("from_top = to_top and from_hops >= to_hops")
+                 .select("from_id", "to_id", "moment", (F.col("from_hops") - F.col("to_hops")).alias("levels"), F.col("from_id").alias("at")))
+    moving = walks.limit(0)
+    # The longest jumps come first, so that a pair is only carried along from its own longest one on.
+    for k in reversed(range((walks.agg(F.max("levels")).first()[0] or 0).bit_length())):
+        here = moving.unionByName(walks.where(F.col("levels").between(1 << k, (2 << k) - 1)))
+        jumping = F.col("levels").bitwiseAND(F.lit(1 << k)) != 0
+        moved = (here.where(jumping).join(jumps[k].withColumnRenamed("id", "at"), "at").where(at("moment", ""))
+                 .select("from_id", "to_id", "moment", "levels", F.col("ptr").alias("at")))
+        moving = _cut(moved.unionByName(here.where(~jumping)))
+    found = moving.unionByName(walks.where("levels = 0")).where("at = to_id").drop("at")
+    if active.isEmpty():
+        return found
+
+    # Whoever is on or below a loop has only such parents.
+    looped = active.select("id", F.col("first").alias("_first"), F.col("last").alias("_last"))
+    node = lambda column: F.col(column) * moments + F.col("moment")
+    links = _cut(spans.join(looped, "id").where("first <= _last and _first <= last").select(
+        "id", "parent", F.explode(F.sequence(F.greatest("first", "_first"), F.least("last", "_last"))).alias("moment")).select(
+        node("id").alias("id"), node("parent").alias("parent")))
+    around = pairs.join(looped.withColumnRenamed("id", "from_id"), "from_id").where(at("moment", "_")).select(
+        "from_id", "to_id", "moment")
+    levels = levels_between(around.select(node("from_id").alias("from_id"), node("to_id").alias("to_id")), links)
+    return found.unionByName(levels.where("levels is not null").select(
+        F.expr(f"from_id div {moments}").alias("from_id"), F.expr(f"to_id div {moments}").alias("to_id"),
+        F.pmod("from_id", F.lit(moments)).cast("int").alias("moment"), "levels"))
+
+
 def upline_cycles(members: DataFrame) -> DataFrame:
     """Members on a cycle of placement parents, with the cycle's smallest member and length."""
     return cycles_from_links(parent_links(members, "upline_id"))

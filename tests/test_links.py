@@ -117,6 +117,39 @@ def test_size_estimates_do_not_grow_with_the_rounds(spark, capsys):
     assert "sizeInBytes=" in plan and "E+" not in plan
 
 
+def test_levels_over_time_equal_those_of_each_moment(spark):
+    import random
+    rng = random.Random(5)
+    moments, spans, parents = 6, [], {}
+    for i in range(1, 61):
+        first = rng.randrange(3) if i % 5 == 0 else 0
+        while first < moments:
+            last = min(moments - 1, first + rng.randrange(1, 7))
+            # Mostly chains; now and then a later member as parent, which makes loops.
+            parent = rng.choice([i - 1, i - 1, i - 1, i - 2, rng.randrange(1, 61)]) if i > 2 else None
+            spans.append([i, parent, first, last])
+            first = last + 1
+    begins = {i: min(s[2] for s in spans if s[0] == i) for i in range(1, 61)}
+    spans = [(i, p if p and begins[p] <= first else None, first, last) for i, p, first, last in spans]
+    for i, parent, first, last in spans:
+        parents |= {(i, t): parent for t in range(first, last + 1)}
+
+    def walk(at, goal, t):
+        steps, seen = 0, set()
+        while (at, t) in parents and at not in seen:
+            if at == goal:
+                return steps
+            seen.add(at)
+            at, steps = parents[at, t], steps + 1
+        return None
+
+    pairs = sorted({(rng.randrange(1, 63), rng.randrange(1, 63), t) for t in range(moments) for _ in range(600)})
+    found = links.levels_over_time(spark.createDataFrame(pairs, "from_id long, to_id long, moment int"),
+                                   spark.createDataFrame(spans, "id long, parent long, first int, last int"), moments)
+    want = {pair: walk(*pair) for pair in pairs}
+    assert {(r.from_id, r.to_id, r.moment): r.levels for r in found.collect()} == {k: v for k, v in want.items() if v is not None}
+
+
 def test_sponsor_totals_keep_size_estimates_small(spark, capsys):
     line = spark.range(1, 60).selectExpr("id as member_id", "id - 1 as sponsor_id", "0 as terminated")
     totals = links.sponsor_downline_totals(line)
