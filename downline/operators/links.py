@@ -13,6 +13,8 @@ executor recompute only the last round.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +22,10 @@ from pyspark.sql import functions as F
 from downline.sources import storage_root
 
 
+# Rows in a partition of a round's state, on average; there are never more partitions than a shuffle makes.
+_ROWS = 50_000
+
+
 def parent_links(members: DataFrame, pointer: str) -> DataFrame:
     """``(id, parent)``: ``parent`` is ``members[pointer]`` when it names a member, else NULL."""
     ids = members.select(F.col("member_id").alias("_known"))
@@ -28,60 +34,70 @@ def parent_links(members: DataFrame, pointer: str) -> DataFrame:
             .select("id", F.when(F.col("_known").isNotNull(), F.col("_p")).alias("parent")))
 
 
-def _cut(df: DataFrame) -> DataFrame:
+def _cut(df: DataFrame, merge: bool = True) -> DataFrame:
     """Checkpoint ``df`` with its true size.
 
     A plain checkpoint keeps the planner's estimate, which a join takes for the product of its sides.  Over many
     rounds that number alone grows to many megabytes.  The rows are kept on disk while they are written, so they
-    are counted and not computed again.  Later joins shuffle them: a broadcast join would keep all partitions of a
-    union, which would double with every round.
+    are counted and not computed again.  Later joins shuffle them if ``merge``: a broadcast join would keep all
+    partitions of a union, which would double with every round unless :func:`_gathered` limits them.  Few rows come
+    in few partitions, so late rounds, which move few, have few tasks.
     """
     storage_root(df.sparkSession)
     kept = df.persist(StorageLevel.DISK_ONLY)
     try:
-        kept.count()
-        return kept.checkpoint(eager=True).hint("merge")
+        written = kept.coalesce(1 + kept.count() // _ROWS).checkpoint(eager=True)
+        return written.hint("merge") if merge else written
     finally:
         kept.unpersist()
 
 
-def resolve_chains(links: DataFrame, with_path: bool = False) -> tuple[DataFrame, DataFrame]:
+def _gathered(*tables: DataFrame) -> DataFrame:
+    """The rows of tables from several rounds, in no more partitions than a shuffle makes.
+
+    A plain union keeps the partitions of all its parts, so the tasks of each round, and what Spark's
+    driver keeps of them, would grow with the rounds before it.
+    """
+    parts = int(tables[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return reduce(DataFrame.unionByName, tables).coalesce(parts)
+
+
+def resolve_chains(links: DataFrame, with_path: bool = False, total: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Follow ``parent`` links from every member to the top of its chain.
 
     Returns ``(resolved, unresolved)``.  ``resolved`` has ``id, top, hops``
     (and ``path``, the members passed, nearest first, when ``with_path``) for
-    every member whose chain ends at a member without a parent.
+    every member whose chain ends at a member without a parent.  ``total`` names a number in ``links``;
+    ``resolved`` then has its sum over the member and everyone above it.
     ``unresolved`` has ``id, ptr, dist`` for members on or leading into a
     cycle, ``ptr`` being the member ``dist`` links up.
     """
-    path_col = [F.array().cast("array<bigint>").alias("path")] if with_path else []
+    sums = [total] if total else []
+    carried = (["path"] if with_path else []) + sums
     resolved = links.where(F.col("parent").isNull()).select(
-        "id", F.col("id").alias("top"), F.lit(0).alias("hops"), *path_col)
+        "id", F.col("id").alias("top"), F.lit(0).alias("hops"),
+        *([F.array().cast("array<bigint>").alias("path")] if with_path else []), *sums)
     active = links.where(F.col("parent").isNotNull()).select(
         "id", F.col("parent").alias("ptr"), F.lit(1).alias("dist"),
-        *([F.array(F.col("parent")).alias("path")] if with_path else []))
-    resolved, active = _cut(resolved), _cut(active)
+        *([F.array(F.col("parent")).alias("path")] if with_path else []), *sums)
+    resolved, active = _cut(resolved, merge=False), _cut(active, merge=False)
     remaining = active.count()
     while remaining:
         # The state every pointer leads to: resolved tops, or the pointer's own jump.
-        target = resolved.select(F.col("id").alias("_t"), F.col("top").alias("_top"),
-                                 F.col("hops").alias("_d"), F.lit(None).cast("long").alias("_ptr"),
-                                 *([F.col("path").alias("_path")] if with_path else [])).unionByName(
-            active.select(F.col("id").alias("_t"), F.lit(None).cast("long").alias("_top"),
-                          F.col("dist").alias("_d"), F.col("ptr").alias("_ptr"),
-                          *([F.col("path").alias("_path")] if with_path else [])))
-        step = active.join(target, active["ptr"] == target["_t"]).select(
+        ahead = [F.col(c).alias(f"_{c}") for c in carried]
+        target = _gathered(
+            resolved.select(F.col("id").alias("_t"), F.col("top").alias("_top"), F.col("hops").alias("_d"),
+                            F.lit(None).cast("long").alias("_ptr"), *ahead),
+            active.select(F.col("id").alias("_t"), F.lit(None).cast("long").alias("_top"), F.col("dist").alias("_d"),
+                          F.col("ptr").alias("_ptr"), *ahead))
+        step = _cut(active.join(target, active["ptr"] == target["_t"]).select(
             "id", "_top", "_ptr", (F.col("dist") + F.col("_d")).alias("_dist"),
-            *([F.concat("path", "_path").alias("_path")] if with_path else []))
-        step = _cut(step)
-        done = step.where(F.col("_top").isNotNull()).select(
-            "id", F.col("_top").alias("top"), F.col("_dist").alias("hops"),
-            *([F.col("_path").alias("path")] if with_path else []))
-        active = step.where(F.col("_top").isNull()).select(
-            "id", F.col("_ptr").alias("ptr"), F.col("_dist").alias("dist"),
-            *([F.col("_path").alias("path")] if with_path else []))
+            *([F.concat("path", "_path").alias("path")] if with_path else []),
+            *[(F.col(c) + F.col(f"_{c}")).alias(c) for c in sums]), merge=False)
+        done = step.where(F.col("_top").isNotNull()).select("id", F.col("_top").alias("top"), F.col("_dist").alias("hops"), *carried)
+        active = step.where(F.col("_top").isNull()).select("id", F.col("_ptr").alias("ptr"), F.col("_dist").alias("dist"), *carried)
         # Each round's rows stay where that round wrote them.
-        resolved = resolved.unionByName(done)
+        resolved = _gathered(resolved, done)
         left = active.count()
         if left == remaining:
             break
@@ -238,9 +254,8 @@ def sponsor_lineage(members: DataFrame) -> DataFrame:
 def sponsor_downline_totals(members: DataFrame) -> DataFrame:
     """Per sponsor: members recruited directly or through its line, live ones, and direct ones.
 
-    Members on a cycle are left out, and whoever they recruited starts a line of its own.  The sponsor
-    forest is walked as an Euler tour (:func:`subtree_tour`), so subtree
-    counts come out in ``O(members * log(members))`` work however deep the
+    Members on a cycle are left out, and whoever they recruited starts a line of its own.  Subtree
+    counts come from :func:`subtree_tour`, in at most ``O(members * log(depth))`` work however deep the
     lines run.
     """
     live = members.select(F.col("member_id").alias("id"),
@@ -263,93 +278,76 @@ def sponsor_downline_totals(members: DataFrame) -> DataFrame:
                       (F.col("sum_live") - F.col("live")).alias("live"), "direct")
 
 
-# Stands for the virtual root that makes the roots of a forest siblings of each other.
-_FOREST = -(2 ** 63)
+def _subtree_sums(nodes: DataFrame, sums: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Per node, each of ``sums`` added up over its subtree, and apart from that the ``id`` of nodes on or below a cycle.
 
+    In round ``k`` every node hands what it has gathered from fewer than ``2^k`` levels below to the node
+    ``2^k`` links up.  Only nodes with so many links above them take part, so most leave after a few rounds.
+    The sums of nodes on or below a cycle mean nothing.
+    """
+    active = _cut(nodes.where(F.col("parent").isNotNull()).select("id", F.col("parent").alias("ptr"), *sums), merge=False)
+    handed = [nodes.select("id", *sums)]
+    remaining = active.count()
+    while remaining:
+        up = active.select(F.col("ptr").alias("id"), *sums)
+        handed.append(up)
+        gained = up.groupBy("id").agg(*[F.sum(c).alias(f"_{c}") for c in sums])
+        further = active.select(F.col("id").alias("ptr"), F.col("ptr").alias("_next"))
+        active = _cut(active.join(further, "ptr").join(gained, "id", "left").select(
+            "id", F.col("_next").alias("ptr"), *[(F.col(c) + F.coalesce(f"_{c}", F.lit(0))).alias(c) for c in sums]), merge=False)
+        left = active.count()
+        if left == remaining:
+            break
+        remaining = left
+    return _gathered(*handed).groupBy("id").agg(*[F.sum(c).alias(c) for c in sums]), active.select("id")
 
-def _next_sibling(nodes: DataFrame) -> DataFrame:
-    """``(id, parent, next_id)``: the next sibling by id, or NULL for the last child.
 
-    Siblings are range-partitioned on ``(parent, id)``; each partition finds
-    its own successors and the first sibling of the next partition is carried
-    over, so a parent with millions of children is never one window.
+def _with_sizes_before(nodes: DataFrame) -> DataFrame:
+    """Add ``before``: the ``size`` of all siblings with a smaller id, added up.  Roots are siblings of each other.
+
+    Siblings are range-partitioned on ``(parent, id)``; each partition adds up
+    its own and the sums of earlier partitions are carried over, so a parent
+    with millions of children is never one window.
     """
     parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = _cut(nodes.select("id", "parent").repartitionByRange(parts, "parent", "id")
+    ranged = _cut(nodes.withColumn("_under", F.coalesce("parent", F.lit(_FOREST))).repartitionByRange(parts, "_under", "id")
                   .withColumn("_part", F.spark_partition_id()))
-    local = ranged.withColumn("_next", F.lead("id").over(Window.partitionBy("_part", "parent").orderBy("id")))
-    firsts = ranged.groupBy("_part", "parent").agg(F.min("id").alias("_first"))
-    carry = firsts.withColumn("_carry", F.lead("_first").over(Window.partitionBy("parent").orderBy("_part")))
-    return (local.join(carry.select("_part", "parent", "_carry"), ["_part", "parent"])
-            .select("id", "parent", F.coalesce(F.col("_next"), F.col("_carry")).alias("next_id")))
+    earlier = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    local = F.sum("size").over(earlier(Window.partitionBy("_part", "_under").orderBy("id")))
+    carry = F.sum("_sum").over(earlier(Window.partitionBy("_under").orderBy("_part")))
+    carried = ranged.groupBy("_part", "_under").agg(F.sum("size").alias("_sum")).withColumn("_carry", carry).drop("_sum")
+    return (ranged.withColumn("_local", local).join(carried, ["_part", "_under"])
+            .withColumn("before", F.coalesce("_local", F.lit(0)) + F.coalesce("_carry", F.lit(0)))
+            .drop("_part", "_under", "_local", "_carry"))
+
+
+# Stands for the parent of all roots.
+_FOREST = -(2 ** 63)
 
 
 def subtree_tour(forest: DataFrame, weights: list[str] = ()) -> DataFrame:
     """Pre-order position, subtree size, depth and subtree weight sums of every node of a forest.
 
     ``forest`` has ``id``, ``parent`` (NULL for a root) and the ``weights`` columns.
-    Nodes on or below a cycle never reach the end of the tour and get no row.  Each node is entered and left once in an Euler tour
-    of the forest; the tour is a linked list whose suffix sums (list ranking
-    by pointer doubling, ``log2(2 * nodes)`` rounds of a join on unique keys)
-    give, per node, ``pre`` (1-based pre-order number), ``size``, ``depth``
-    and ``sum_<w>`` over its subtree.
+    Nodes on or below a cycle get no row.  The others get ``pre`` (1-based pre-order number), ``size``, ``depth``
+    and ``sum_<w>`` over their subtree.  A node comes right after its parent and the subtrees of its earlier
+    siblings, so ``pre`` is a sum over the way up.  Sizes and positions take ``log2(depth)`` rounds each.
     """
-    nodes = forest.select("id", F.coalesce(F.col("parent"), F.lit(_FOREST)).alias("parent"),
-                          *[F.col(w).cast("long").alias(w) for w in weights])
-    sib = _next_sibling(nodes)
-    first_child = nodes.groupBy(F.col("parent").alias("id")).agg(F.min("id").alias("first_child"))
-    info = (nodes.join(sib.select("id", "next_id"), "id")
-            .unionByName(nodes.sparkSession.range(1).select(
-                F.lit(_FOREST).alias("id"), F.lit(None).cast("long").alias("parent"),
-                *[F.lit(0).cast("long").alias(w) for w in weights], F.lit(None).cast("long").alias("next_id")))
-            .join(first_child, "id", "left"))
-    real = (F.col("id") != _FOREST).cast("long")
-    down = info.select(
-        F.col("id").alias("node"), F.lit(False).alias("up"),
-        F.coalesce(F.col("first_child"), F.col("id")).alias("nxt_node"),
-        F.col("first_child").isNull().alias("nxt_up"),
-        real.alias("s_down"), F.lit(0).cast("long").alias("s_up"),
-        *[F.coalesce(F.col(w), F.lit(0)).alias(f"s_{w}") for w in weights])
-    up = info.select(
-        F.col("id").alias("node"), F.lit(True).alias("up"),
-        F.when(F.col("next_id").isNotNull(), F.col("next_id"))
-        .when(F.col("parent").isNotNull(), F.col("parent")).alias("nxt_node"),
-        F.col("next_id").isNull().alias("nxt_up"),
-        F.lit(0).cast("long").alias("s_down"), real.alias("s_up"),
-        *[F.lit(0).cast("long").alias(f"s_{w}") for w in weights])
-    sums = ["s_down", "s_up"] + [f"s_{w}" for w in weights]
-    moved = _cut(down.unionByName(up))
-    # Every jump doubles, so ceil(log2(tour length)) rounds reach the end of the tour.  Each round
-    # writes only the places that moved; those at the end stay in the round that brought them there.
-    rounds = max(int(moved.count()) - 1, 1).bit_length()
-    done, active = moved.where(F.col("nxt_node").isNull()), moved.where(F.col("nxt_node").isNotNull())
-    for _ in range(rounds):
-        target = done.unionByName(active).select(
-            F.col("node").alias("_n"), F.col("up").alias("_u"), F.col("nxt_node").alias("_nn"), F.col("nxt_up").alias("_nu"),
-            *[F.col(c).alias(f"_{c}") for c in sums])
-        step = active.join(target, (active["nxt_node"] == target["_n"]) & (active["nxt_up"] == target["_u"]))
-        moved = _cut(step.select("node", "up", F.col("_nn").alias("nxt_node"), F.col("_nu").alias("nxt_up"),
-                                 *[(F.col(c) + F.col(f"_{c}")).alias(c) for c in sums]))
-        done = done.unionByName(moved.where(F.col("nxt_node").isNull()))
-        active = moved.where(F.col("nxt_node").isNotNull())
-    state = done
-    total = state.where((F.col("node") == _FOREST) & ~F.col("up")).select("s_down").first()[0]
-    d = state.where(~F.col("up") & (F.col("node") != _FOREST)).select(
-        F.col("node").alias("id"), *[F.col(c).alias(f"d_{c}") for c in sums])
-    u = state.where(F.col("up") & (F.col("node") != _FOREST)).select(
-        F.col("node").alias("id"), *[F.col(c).alias(f"u_{c}") for c in sums])
-    return d.join(u, "id").select(
-        "id", (F.lit(total) - F.col("d_s_down") + 1).alias("pre"),
-        (F.col("d_s_down") - F.col("u_s_down")).alias("size"),
-        (F.col("d_s_up") - F.col("d_s_down")).cast("int").alias("depth"),
-        *[(F.col(f"d_s_{w}") - F.col(f"u_s_{w}")).alias(f"sum_{w}") for w in weights])
+    sums = ["size", *[f"sum_{w}" for w in weights]]
+    nodes = _cut(forest.select("id", "parent", F.lit(1).cast("long").alias("size"),
+                               *[F.coalesce(F.col(w).cast("long"), F.lit(0)).alias(f"sum_{w}") for w in weights]))
+    totals, looped = _subtree_sums(nodes, sums)
+    sized = _cut(nodes.select("id", "parent").join(looped, "id", "left_anti").join(totals, "id"))
+    steps = _with_sizes_before(sized.select("id", "parent", "size")).select("id", "parent", (F.col("before") + 1).alias("pre"))
+    placed, _ = resolve_chains(_cut(steps), total="pre")
+    return placed.join(sized, "id").select("id", "pre", "size", F.col("hops").alias("depth"), *sums[1:])
 
 
 def nested_set_numbering(members: DataFrame) -> DataFrame:
     """Dense pre-order nested-set coordinates recomputed from the placement parents alone.
 
-    Members on or above a cycle get no row.  The forest is numbered by an
-    Euler tour (:func:`subtree_tour`): ``O(members * log(members))`` work and
+    Members on or below a cycle get no row.  The forest is numbered by
+    :func:`subtree_tour`: at most ``O(members * log(depth))`` work and
     no materialised ancestor paths, however deep the chains.  Siblings, and
     roots, are visited in member-id order.
     """

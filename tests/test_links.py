@@ -117,6 +117,14 @@ def test_size_estimates_do_not_grow_with_the_rounds(spark, capsys):
     assert "sizeInBytes=" in plan and "E+" not in plan
 
 
+def test_tasks_do_not_grow_with_the_rounds(spark):
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    line = spark.range(1, 400).selectExpr("id", "nullif(id - 1, 0) as parent")
+    resolved, looped = links.resolve_chains(line)
+    assert resolved.rdd.getNumPartitions() <= parts and looped.isEmpty()
+    assert {(r.id, r.top, r.hops) for r in resolved.collect()} == {(i, 1, i - 1) for i in range(1, 400)}
+
+
 def test_levels_over_time_equal_those_of_each_moment(spark):
     import random
     rng = random.Random(5)
