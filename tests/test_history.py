@@ -7,7 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from downline import schemas
-from downline.operators import history
+from downline.operators import history, links
 from downline.plans import catalog
 from downline.sources import PublishedTables, storage_root, new_version_path
 from downline.streaming import jobs as streams
@@ -91,6 +91,20 @@ def test_the_history_catches_up_with_the_master_once(spark, data_root):
         assert catalog.placement_history_refresh(spark, base, published=published).count() == 0
 
 
+def test_past_families_take_no_more_rounds_for_more_members(spark, monkeypatch):
+    cut, rounds = links._cut, []
+    monkeypatch.setattr(links, "_cut", lambda *args, **options: rounds.append(1) or cut(*args, **options))
+    taken = []
+    for last in (10, 1000):
+        rounds.clear()
+        # Everyone is right below member 2, who has the highest level.
+        rows = [(i, i, 0 if i == 2 else 2, 5 if i == 2 else 1, 0, dt.datetime(2022, 1, 1)) for i in range(2, last + 1)]
+        pairs = history.family_as_of(_changes(spark, rows), dt.datetime(2022, 2, 1, tzinfo=dt.timezone.utc))
+        assert {(r.member_id, r.child_id) for r in pairs.collect()} == {(2, i) for i in range(3, last + 1)}
+        taken.append(len(rounds))
+    assert taken[0] == taken[1]
+
+
 def test_placement_stream_goes_on_after_a_stop(spark, tmp_path):
     rows = ROWS + ROWS[:4]
     random.Random(3).shuffle(rows)
