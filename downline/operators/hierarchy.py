@@ -108,14 +108,16 @@ def _under(outer: DataFrame, inner: DataFrame, levels: int, lo: str = "a_lo", hi
     return range_join(outer, inner, lo=lo, hi=hi, pos="d_pos", levels=levels)
 
 
-def subtree_pairs(nodes: DataFrame, levels: int | None = None) -> DataFrame:
+def subtree_pairs(nodes: DataFrame, levels: int | None = None, ancestors: DataFrame | None = None) -> DataFrame:
     """All ancestor/descendant pairs ``(member_id, child_id)``, a member never paired with itself.
 
     A member may have several rows; a pair counts once if any of its rows make it.
+    ``ancestors`` limits the result to the ancestors whose ``member_id`` it has.
     """
     levels = levels or tree_levels(nodes)
     single, several = _by_rows(nodes)
-    outer = lambda rows: _named(rows, "a", "lo", "hi")
+    chosen = lambda rows: rows if ancestors is None else rows.join(ancestors.select(F.col("member_id").alias("id")), "id", "left_semi")
+    outer = lambda rows: _named(chosen(rows), "a", "lo", "hi")
     inner = lambda rows: _named(rows, "d", "pos")
     # Only members with several rows can repeat a pair, so all others need no distinct.
     repeated = _under(outer(several), inner(single.unionByName(several)), levels).unionByName(
@@ -289,11 +291,8 @@ def eligible_ancestors(performance: DataFrame, min_level: int = 2) -> DataFrame:
 
 
 def descendant_pairs(nodes: DataFrame, eligible: DataFrame, levels: int | None = None) -> DataFrame:
-    """Full subtree of every eligible node, ``generation`` 0."""
-    leaders = nodes.join(eligible.select("member_id"), "member_id", "left_semi")
-    pairs = containment_pairs(nodes, ancestors=leaders, levels=levels)
-    return pairs.select(F.col("a_id").alias("member_id"), F.col("d_id").alias("child_id"),
-                        F.lit(0).alias("generation"))
+    """Full subtree of every eligible node, each pair once, ``generation`` 0."""
+    return subtree_pairs(nodes, levels, eligible).withColumn("generation", F.lit(0))
 
 
 def payout_labels(payouts: DataFrame, period: int) -> DataFrame:
@@ -308,9 +307,11 @@ def label_generations(pairs: DataFrame, payouts: DataFrame, period: int) -> Data
 
     Labels are aggregated per pair before the join, so repeated payout lines
     change nothing and payouts on other pairs add no rows.  Pairs without a
-    payout keep their generation.
+    payout keep their generation.  Tasks hold only their labels in memory; the pairs, which
+    may be many times as many, pass by unsorted.
     """
-    labelled = pairs.join(payout_labels(payouts, period), ["member_id", "child_id"], "left")
+    labels = payout_labels(payouts, period).hint("shuffle_hash")
+    labelled = pairs.join(labels, ["member_id", "child_id"], "left")
     new = F.coalesce(F.col("_paid"), F.col("generation"))
     return labelled.withColumn("generation", new.cast("int")).drop("_paid").select(*pairs.columns)
 

@@ -53,10 +53,8 @@ def next_descendants(target: DataFrame, performance: DataFrame, payouts: DataFra
     Labels are joined in before the single write; rows without a payout in
     ``last_period`` keep their generation.
     """
-    levels = hierarchy.tree_levels(hierarchy.select_state(performance, 1))
     # A member's current rows may differ, and each of them counts.
-    fresh = hierarchy.descendant_pairs(hierarchy.select_state(performance, 1),
-                                       hierarchy.eligible_ancestors(performance), levels).distinct()
+    fresh = hierarchy.descendant_pairs(hierarchy.select_state(performance, 1), hierarchy.eligible_ancestors(performance))
     aged = snapshots.rebuild_pairs(target, fresh)
     # Only current rows are relabelled, so only they meet the payout labels in a join.
     current = F.coalesce(F.col("state") == 1, F.lit(False))

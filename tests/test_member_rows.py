@@ -52,6 +52,9 @@ def test_pairs_match_brute_force(spark):
         family, subtree = _family(rows)
         assert sorted(map(tuple, hierarchy.family_pairs(nodes).collect())) == family
         assert sorted(map(tuple, hierarchy.subtree_pairs(nodes).collect())) == subtree
+        leaders = nodes.where("member_id % 2 = 0")
+        descendants = hierarchy.descendant_pairs(nodes, leaders).collect()
+        assert sorted(map(tuple, descendants)) == [(a, d, 0) for a, d in subtree if a % 2 == 0]
 
 
 def test_a_deep_chain_does_not_build_its_pairs(spark):

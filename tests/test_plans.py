@@ -2,6 +2,8 @@
 
 import pytest
 
+from downline import schemas
+from downline.operators import hierarchy
 from downline.plans import catalog
 
 TREE_QUERIES = ["subtree_pairs", "depth_bounded_pairs", "family_pairs", "breakaway_members",
@@ -21,6 +23,12 @@ def test_tree_queries_use_equi_joins(spark, data_root, name):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 
+def test_pairs_are_labelled_without_sorting_them(spark):
+    pairs = spark.range(9).selectExpr("id as member_id", "id + 1 as child_id", "0 as generation")
+    plan = _plan(hierarchy.label_generations(pairs, spark.createDataFrame([], schemas.PAYOUTS), 202205))
+    assert "ShuffledHashJoin" in plan and "BuildRight" in plan and "Sort " not in plan
+
+
 def test_state_filter_reaches_the_scan(spark, data_root):
     plan = _plan(catalog.sponsor_edges(spark, f"{data_root}/sf0.001"))
     assert "EqualTo(state,1)" in plan.split("PushedFilters")[1].split("]")[0]
