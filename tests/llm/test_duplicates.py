@@ -1,4 +1,6 @@
 import random
+import time
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +66,27 @@ def test_copies_of_a_text_are_compared_once(spark, monkeypatch):
     assert {key for key, _ in compared} == {1, 2} and len(compared) == len(set(compared))
 
 
+def test_shuffled_texts_do_not_stay_on_disk(spark):
+    pick = random.Random(9)
+    word = lambda n: "".join(pick.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    shared = word(300)
+    texts = [word(5000) + shared[pick.randint(0, 200):] + word(5000) for _ in range(60)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    shuffled = lambda: {file for folder in folders for file in Path(folder.getPath()).rglob("shuffle_*.data")}
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, setting_before = shuffled(), spark.conf.get(setting)
+    left = drop_repeated_strings(frame, length=24)
+    assert spark.conf.get(setting) == setting_before
+    for _ in range(50):  # files are removed in the background
+        size = sum(file.stat().st_size for file in shuffled() - before if file.exists())
+        if size < 10_000:
+            break
+        time.sleep(0.2)
+    assert size < 10_000
+    assert left.filter(F.size("removed") > 0).count() == len(texts)
+
+
 def test_near_fingerprints_are_connected(spark):
     pick = random.Random(2)
     centres = [pick.getrandbits(64) for _ in range(40)] + [0]
